@@ -9,3 +9,10 @@ SQL and Structured Streaming APIs.
 """
 
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming", "jobs"]
+
+from pyspark import cloudpickle as _cloudpickle
+import pitwall as _self
+
+# Ship pitwall's worker-side functions (pandas UDFs, per-group functions) by
+# value, so executors do not need the package on their Python path.
+_cloudpickle.register_pickle_by_value(_self)

@@ -327,3 +327,187 @@ def audit_merge_counts(spark: SparkSession, store: str) -> DataFrame:
     pipeline.transform_batch(lake, feeds, dates[-1])
     table = lake.read(pres.CALCULATED_RACE_RESULTS).count()
     return _counts_frame(spark, [(staged, table)], "staged_rows long, table_rows long")
+
+
+# -- table operators through the catalog -----------------------------------------
+
+def reload_partitions(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.operators.catalog_tables import drop_partitions_and_append
+    from pitwall.sources.catalog import create_layers, namespace
+
+    first, last = _first_and_last(spark, store)
+    root = fresh_folder(spark, "reload-partitions")
+    prefix = "f1_" + root.rsplit("-", 1)[-1]
+    create_layers(spark, prefix, root)
+    table = f"{namespace(prefix, 'processed')}.results_by_race"
+    cols = FEEDS["results"].stored_schema.names
+    first.write.mode("overwrite").format("parquet").partitionBy("raceId").saveAsTable(table)
+    drop_partitions_and_append(spark, table, last, "raceId")
+    return spark.table(table).select(cols)
+
+
+# -- audits of feeds and processed tables ----------------------------------------
+
+def validate_feeds(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.audits import validate_feeds as validate
+    return validate(read_feeds(spark, store))
+
+
+def quarantine_bad_results(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.audits import flag_missing_required
+    feed = read_feed(spark, store, "results")
+    flagged = flag_missing_required(feed, FEEDS["results"].required)
+    lake = new_lakehouse(spark, "quarantine")
+    schema = T.StructType(feed.schema.fields + [T.StructField("reason", T.StringType())])
+    bad = TableSpec("results_quarantine", "quarantine", schema)
+    good = TableSpec("results_loadable", "quarantine", schema)
+    lake.replace(bad, flagged.where(F.col("quarantined")))
+    lake.replace(good, flagged.where(~F.col("quarantined")))
+    both = lake.read(good).unionByName(lake.read(bad))
+    return both.select(*FEEDS["results"].stored_schema.names,
+                       F.col("reason").isNotNull().alias("quarantined"), "reason")
+
+
+def orphan_results(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.audits import orphan_results as orphans
+    lake = loaded_lakehouse(spark, store)
+    return orphans(*(read_processed(lake, n) for n in
+                     ("results", "races", "circuits", "drivers", "constructors")))
+
+
+def namesake_drivers(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.audits import namesake_drivers as namesakes
+    feed = read_feed(spark, store, "drivers")
+    return namesakes(feed.where(F.col("file_date") == _latest(feed)))
+
+
+def _history(spark: SparkSession, store: str, name: str) -> DataFrame:
+    from pitwall.operators.history import snapshot_history
+    spec = FEEDS[name]
+    key, attrs = spec.columns[0], spec.columns[1:]
+    hist = snapshot_history(read_feed(spark, store, name), key, attrs)
+    lake = new_lakehouse(spark, f"{name}-history")
+    table = TableSpec(f"{name}_history", "history", hist.schema)
+    lake.replace(table, hist)
+    return lake.read(table)
+
+
+def driver_history(spark: SparkSession, store: str) -> DataFrame:
+    return _history(spark, store, "drivers")
+
+
+def constructor_history(spark: SparkSession, store: str) -> DataFrame:
+    return _history(spark, store, "constructors")
+
+
+def result_corrections(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.audits import result_corrections as corrections
+    return corrections(read_feed(spark, store, "results"))
+
+
+def late_fact_rows(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.audits import late_fact_rows as late
+    return late(read_feeds(spark, store, ("results", "pit_stops", "lap_times", "qualifying")))
+
+
+def race_batch_windows(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.audits import race_batch_windows as windows
+    races = read_feed(spark, store, "races")
+    latest = races.where(F.col("file_date") == _latest(races))
+    return windows(latest, read_feed(spark, store, "results"), SCHEDULE_START, SCHEDULE_END,
+                   SCHEDULE_INTERVAL)
+
+
+# -- driver and team statistics --------------------------------------------------
+
+def _tables(spark: SparkSession, store: str, *names: str) -> list[DataFrame]:
+    lake = loaded_lakehouse(spark, store)
+    return [read_processed(lake, n) for n in names]
+
+
+def win_rate_by_grid(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.careers import win_rate_by_grid as by_grid
+    return by_grid(*_tables(spark, store, "results"))
+
+
+def driver_career_summary(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.careers import driver_career_summary as summary
+    return summary(*_tables(spark, store, "results", "qualifying", "races", "drivers"))
+
+
+def season_standings_by_driver_id(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.careers import season_standings_by_driver_id as by_id
+    return by_id(*_tables(spark, store, "results", "races"))
+
+
+def championship_progression(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.careers import championship_progression as progression
+    return progression(*_tables(spark, store, "results", "races"))
+
+
+def qualifying_vs_finish(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.careers import qualifying_vs_finish as q_vs_f
+    return q_vs_f(*_tables(spark, store, "results", "qualifying", "races"))
+
+
+def teammate_head_to_head(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.careers import teammate_head_to_head as h2h
+    return h2h(*_tables(spark, store, "results", "races"))
+
+
+# -- laps and pit stops ----------------------------------------------------------
+
+def fastest_laps_per_race(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.laps import fastest_laps_per_race as fastest
+    return fastest(*_tables(spark, store, "lap_times"))
+
+
+def lap_time_stats(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.laps import lap_time_stats as stats
+    return stats(*_tables(spark, store, "lap_times"))
+
+
+def laps_led(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.laps import laps_led as led
+    return led(*_tables(spark, store, "lap_times"))
+
+
+def position_changes(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.laps import position_changes as changes
+    return changes(*_tables(spark, store, "lap_times"))
+
+
+def pit_stop_summary(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.laps import pit_stop_summary as summary
+    return summary(*_tables(spark, store, "pit_stops"))
+
+
+def circuit_lap_records(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.laps import circuit_lap_records as records
+    return records(*_tables(spark, store, "lap_times", "races", "circuits"))
+
+
+def slow_lap_outliers(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.laps import slow_lap_outliers as outliers
+    return outliers(*_tables(spark, store, "lap_times"))
+
+
+def approx_lap_time_quantiles(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.laps import approx_lap_time_quantiles as quantiles
+    return quantiles(*_tables(spark, store, "lap_times"))
+
+
+def approx_frequent_drivers(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.laps import frequent_drivers
+    return frequent_drivers(*_tables(spark, store, "lap_times"), support=0.01)
+
+
+def approx_distinct_drivers_per_season(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.laps import approx_distinct_drivers_per_season as distinct_drivers
+    return distinct_drivers(*_tables(spark, store, "results", "races"))
+
+
+def sample_lap_times(spark: SparkSession, store: str, seed: int = 7) -> DataFrame:
+    from pitwall.plans.laps import sample_laps
+    laps, races = _tables(spark, store, "lap_times", "races")
+    return sample_laps(laps, races, 0.01, seed)

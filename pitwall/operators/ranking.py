@@ -1,12 +1,17 @@
-"""Ranking with ties (``rank()``: ties share a rank and leave a gap), computed
-without sending a whole ranking group to one task.
-
-A row's rank is one plus the number of rows in its group whose ordering key is
-strictly better. That needs only the count of rows per distinct (group, key):
-the counts are built with a partial aggregate, range-partitioned by (group, key)
-so every task holds a bounded slice, turned into running totals inside each
-slice, and offset by the totals of earlier slices of the same group. A season or
-a global ranking with a single hot group therefore spreads over all tasks.
+"""Order statistics without sending a whole group to one task.
+
+``rank_within`` gives ``rank()`` (ties share a rank and leave a gap) and
+``exact_quantile`` gives exact order statistics such as the median. Both rest on
+the same observation: a row's position in its group only depends on how many
+rows of the group have a strictly smaller ordering key. So:
+
+1. count rows per distinct (group, key) with a partial aggregate, which
+   collapses hot keys before any shuffle;
+2. range-partition those counts by (group, key), so every task holds a bounded
+   slice even when one group holds most rows, and take running totals inside
+   each slice;
+3. offset each slice by the totals of the earlier slices of the same group
+   (a table of at most slices + groups rows).
 """
 
 from __future__ import annotations
@@ -22,20 +27,18 @@ def _sort(name: str, descending: bool) -> Column:
     return c.desc_nulls_last() if descending else c.asc_nulls_last()
 
 
-def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]],
-                rank_col: str = "rank") -> DataFrame:
-    """Add ``rank_col`` = rank within ``group`` by ``order`` ((column, descending)
-    pairs, nulls last). Null group values form their own group."""
+def rows_before(counts: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]],
+                count_col: str = "__n") -> DataFrame:
+    """Add ``__before``: the number of rows of the same group with a strictly
+    smaller key, given one row per distinct (group, key) with its row count."""
     group = list(group)
-    keys = [c for c, _ in order]
-    counts = df.groupBy(*group, *keys).agg(F.count(F.lit(1)).alias("__n"))
     sort = [F.col(g).asc_nulls_first() for g in group] + [_sort(c, d) for c, d in order]
     sliced = counts.repartitionByRange(*sort).withColumn("__slice", F.spark_partition_id())
-    in_slice = Window.partitionBy("__slice", *group).orderBy(*[_sort(c, d) for c, d in order]) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    sliced = sliced.withColumn("__before", F.coalesce(F.sum("__n").over(in_slice), F.lit(0)))
-    # Rows of each group held by each slice: at most (slices + groups) rows.
-    totals = sliced.groupBy("__slice", *group).agg(F.sum("__n").alias("__slice_n"))
+    in_slice = (Window.partitionBy("__slice", *group)
+                .orderBy(*[_sort(c, d) for c, d in order])
+                .rowsBetween(Window.unboundedPreceding, -1))
+    sliced = sliced.withColumn("__local", F.coalesce(F.sum(count_col).over(in_slice), F.lit(0)))
+    totals = sliced.groupBy("__slice", *group).agg(F.sum(count_col).alias("__slice_n"))
     earlier = Window.partitionBy(*group).orderBy("__slice").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (totals.withColumn("__offset", F.coalesce(F.sum("__slice_n").over(earlier),
@@ -45,13 +48,51 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str,
     cond = sliced["__slice"] == offsets["__o_slice"]
     for g in group:
         cond = cond & sliced[g].eqNullSafe(offsets[f"__o_{g}"])
-    ranks = (sliced.join(offsets, cond)
-             .select(*[F.col(c) for c in group + keys],
-                     (F.lit(1) + F.col("__before") + F.col("__offset")).cast("int")
-                     .alias(rank_col)))
-    ranks = ranks.select([F.col(c).alias(f"__r_{c}") for c in group + keys] + [rank_col])
+    joined = sliced.join(offsets, cond)
+    return joined.select(*counts.columns,
+                         (F.col("__local") + F.col("__offset")).alias("__before"))
+
+
+def _join_back(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"):
+    renamed = table.select([F.col(c).alias(f"__r_{c}") if c in on else F.col(c)
+                            for c in table.columns])
     cond = None
-    for c in group + keys:
-        e = df[c].eqNullSafe(ranks[f"__r_{c}"])
+    for c in on:
+        e = df[c].eqNullSafe(renamed[f"__r_{c}"])
         cond = e if cond is None else cond & e
-    return df.join(ranks, cond, "inner").drop(*[f"__r_{c}" for c in group + keys])
+    return df.join(renamed, cond, how).drop(*[f"__r_{c}" for c in on])
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]],
+                rank_col: str = "rank") -> DataFrame:
+    """Add ``rank_col`` = rank within ``group`` by ``order`` ((column, descending)
+    pairs, nulls last). Null group values form their own group."""
+    group = list(group)
+    keys = [c for c, _ in order]
+    counts = df.groupBy(*group, *keys).agg(F.count(F.lit(1)).alias("__n"))
+    ranks = rows_before(counts, group, order).select(
+        *group, *keys, (F.col("__before") + 1).cast("int").alias(rank_col))
+    return _join_back(df, ranks, group + keys)
+
+
+def kth_smallest(df: DataFrame, group: Sequence[str], value: str, k: Column,
+                 out: str) -> DataFrame:
+    """Per group, the ``k``-th smallest non-null ``value`` (``k`` is a column
+    expression over ``__count``, the group's number of non-null values)."""
+    group = list(group)
+    vals = df.where(F.col(value).isNotNull())
+    counts = vals.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
+    before = rows_before(counts, group, [(value, False)])
+    sizes = counts.groupBy(*group).agg(F.sum("__n").alias("__count"))
+    located = _join_back(before, sizes, group)
+    hit = located.where((F.col("__before") < k) & (k <= F.col("__before") + F.col("__n")))
+    return hit.select(*group, F.col(value).alias(out))
+
+
+def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str) -> DataFrame:
+    """Per group, the exact median of the non-null ``value``s: the mean of the two
+    middle values when their number is even. Groups without values are absent."""
+    lo = kth_smallest(df, group, value, F.floor((F.col("__count") + 1) / 2), "__lo")
+    hi = kth_smallest(df, group, value, F.floor(F.col("__count") / 2) + 1, "__hi")
+    both = _join_back(lo, hi, list(group))
+    return both.select(*group, ((F.col("__lo").cast("double") + F.col("__hi")) / 2).alias(out))

@@ -7,6 +7,7 @@ folder Spark uses to cut lineage, and never falls back to a machine-local path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,7 +36,11 @@ def create_session(master: str | None = None, app_name: str = "pitwall",
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when it is unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When it is unset, a session running in local mode gets a fresh folder of its
+    own; on a cluster the setting is required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -43,9 +48,12 @@ def storage_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: pitwall needs a folder shared by all "
-            "executors to store its tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: pitwall needs a folder shared by all "
+                "executors to store its tables")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitwall-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
