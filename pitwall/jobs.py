@@ -21,7 +21,9 @@ from pitwall.operators import merge as merges
 from pitwall.operators.tables import Lakehouse, TableSpec
 from pitwall.plans import analysis, pipeline
 from pitwall.plans import presentation as pres
-from pitwall.plans.ingestion import (PROCESSED_TABLES, dedup_results as dedup_all,
+from pitwall.plans.ingestion import (PROCESSED_LAP_TIMES_SQL, PROCESSED_PIT_STOPS_SQL,
+                                     PROCESSED_QUALIFYING_SQL, PROCESSED_RESULTS_SQL,
+                                     PROCESSED_TABLES, dedup_results as dedup_all,
                                      load_feed_batch, read_processed)
 from pitwall.session import fresh_folder
 from pitwall.sources.feeds import FEEDS, batch_dates, batch_rows, read_feed, read_feeds
@@ -41,19 +43,62 @@ def new_lakehouse(spark: SparkSession, purpose: str) -> Lakehouse:
     return Lakehouse(spark, fresh_folder(spark, purpose))
 
 
-def loaded_lakehouse(spark: SparkSession, store: str) -> Lakehouse:
-    """The lakehouse after processing every batch of the store, oldest first
-    (built once per session and store)."""
-    key = (spark.sparkContext.applicationId, store.rstrip("/"))
+# What each build plan loads: the processed tables after every batch, oldest first.
+# A query builds only the plan that holds its inputs.
+_PLAN_OF = {"results": "results", "pit_stops": "pit_stops", "lap_times": "lap_times",
+            "qualifying": "qualifying", "circuits": "dimensions", "races": "dimensions",
+            "constructors": "dimensions", "drivers": "dimensions",
+            "calculated_race_results": "scored", "race_results": "presentation",
+            "driver_standings": "presentation", "constructor_standings": "presentation"}
+
+
+def _run_plan(lake: Lakehouse, feeds: dict[str, DataFrame], plan: str) -> None:
+    dates = batch_dates(*feeds.values())
+    if plan in ("results", "pit_stops", "lap_times", "qualifying"):
+        for d in batch_dates(feeds[plan]):
+            try:
+                load_feed_batch(lake, feeds[plan], plan, d, DATA_SOURCE)
+            except merges.DuplicateSourceKeyError:
+                pass  # that batch is rejected and changes nothing
+    elif plan == "dimensions":
+        for name in ("circuits", "races", "constructors", "drivers"):
+            load_feed_batch(lake, feeds[name], name, batch_dates(feeds[name])[-1], DATA_SOURCE)
+    elif plan == "scored":
+        # The scored results depend only on results and the race, driver and team
+        # snapshots of each batch.
+        for d in dates:
+            run = pipeline.ingest_batch(lake, feeds, d, DATA_SOURCE,
+                                        names=("races", "constructors", "drivers", "results"))
+            if run.loaded:
+                try:
+                    pres.transform_calculated(lake, d)
+                except merges.DuplicateSourceKeyError:
+                    pass
+    else:
+        pipeline.process_batches(lake, feeds, dates, DATA_SOURCE)
+
+
+def loaded_lakehouse(spark: SparkSession, store: str, table: str = "presentation") -> Lakehouse:
+    """A lakehouse holding ``table`` as it is after processing every batch of the
+    store, oldest first (built once per session, store and plan)."""
+    plan = _PLAN_OF.get(table, "presentation")
+    key = (spark.sparkContext.applicationId, store.rstrip("/"), plan)
     with _lock:
         if key not in _built:
-            lake = new_lakehouse(spark, "lakehouse")
-            feeds = read_feeds(spark, store)
-            pipeline.process_batches(lake, feeds, batch_dates(*feeds.values()), DATA_SOURCE)
+            lake = new_lakehouse(spark, f"lakehouse-{plan.replace('_', '-')}")
+            _run_plan(lake, read_feeds(spark, store), plan)
             _built[key] = lake
         return _built[key]
 
 
+def processed(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A processed or presentation table after every batch of the store."""
+    lake = loaded_lakehouse(spark, store, name)
+    if name in PROCESSED_TABLES:
+        return read_processed(lake, name)
+    return lake.read(pres.PRESENTATION_TABLES[name])
+
+
 def _latest(feed: DataFrame) -> str:
     return batch_dates(feed)[-1]
 
@@ -167,31 +212,30 @@ def overwrite_partitions(spark: SparkSession, store: str) -> DataFrame:
 # -- presentation ----------------------------------------------------------------
 
 def race_results(spark: SparkSession, store: str) -> DataFrame:
-    return loaded_lakehouse(spark, store).read(pres.RACE_RESULTS)
+    return processed(spark, store, "race_results")
 
 
 def driver_standings(spark: SparkSession, store: str) -> DataFrame:
-    return loaded_lakehouse(spark, store).read(pres.DRIVER_STANDINGS)
+    return processed(spark, store, "driver_standings")
 
 
 def constructor_standings(spark: SparkSession, store: str) -> DataFrame:
-    return loaded_lakehouse(spark, store).read(pres.CONSTRUCTOR_STANDINGS)
+    return processed(spark, store, "constructor_standings")
 
 
 def calculated_race_results(spark: SparkSession, store: str) -> DataFrame:
-    return loaded_lakehouse(spark, store).read(pres.CALCULATED_RACE_RESULTS)
+    return processed(spark, store, "calculated_race_results")
 
 
 def affected_seasons(spark: SparkSession, store: str) -> DataFrame:
-    lake = loaded_lakehouse(spark, store)
     latest = _latest(read_feed(spark, store, "results"))
-    return pres.affected_rows(lake.read(pres.RACE_RESULTS), latest)
+    return pres.affected_rows(processed(spark, store, "race_results"), latest)
 
 
 # -- analysis --------------------------------------------------------------------
 
 def _scored(spark: SparkSession, store: str) -> DataFrame:
-    return loaded_lakehouse(spark, store).read(pres.CALCULATED_RACE_RESULTS)
+    return processed(spark, store, "calculated_race_results")
 
 
 def dominant_drivers(spark: SparkSession, store: str) -> DataFrame:
@@ -304,13 +348,13 @@ def replay_batch(spark: SparkSession, store: str, file_date: str = "2021-03-28")
 # -- audits ----------------------------------------------------------------------
 
 def audit_rows_per_race(spark: SparkSession, store: str) -> DataFrame:
-    results = read_processed(loaded_lakehouse(spark, store), "results")
+    results = processed(spark, store, "results")
     return (results.groupBy("race_id").agg(F.count(F.lit(1)).alias("row_count"))
             .orderBy(F.col("race_id").desc()))
 
 
 def audit_duplicate_keys(spark: SparkSession, store: str) -> DataFrame:
-    results = read_processed(loaded_lakehouse(spark, store), "results")
+    results = processed(spark, store, "results")
     return (results.groupBy("race_id", "driver_id").agg(F.count(F.lit(1)).alias("row_count"))
             .where(F.col("row_count") > 1)
             .orderBy(F.col("race_id").asc(), F.col("driver_id").desc()))
@@ -370,8 +414,7 @@ def quarantine_bad_results(spark: SparkSession, store: str) -> DataFrame:
 
 def orphan_results(spark: SparkSession, store: str) -> DataFrame:
     from pitwall.plans.audits import orphan_results as orphans
-    lake = loaded_lakehouse(spark, store)
-    return orphans(*(read_processed(lake, n) for n in
+    return orphans(*(processed(spark, store, n) for n in
                      ("results", "races", "circuits", "drivers", "constructors")))
 
 
@@ -421,8 +464,7 @@ def race_batch_windows(spark: SparkSession, store: str) -> DataFrame:
 # -- driver and team statistics --------------------------------------------------
 
 def _tables(spark: SparkSession, store: str, *names: str) -> list[DataFrame]:
-    lake = loaded_lakehouse(spark, store)
-    return [read_processed(lake, n) for n in names]
+    return [processed(spark, store, n) for n in names]
 
 
 def win_rate_by_grid(spark: SparkSession, store: str) -> DataFrame:
@@ -511,3 +553,59 @@ def sample_lap_times(spark: SparkSession, store: str, seed: int = 7) -> DataFram
     from pitwall.plans.laps import sample_laps
     laps, races = _tables(spark, store, "lap_times", "races")
     return sample_laps(laps, races, 0.01, seed)
+
+
+# -- reference SQL (DuckDB, over the feed tables as views) ------------------------
+
+_FIRST_LAST = """WITH t AS (SELECT * FROM results WHERE file_date = (SELECT min(file_date) FROM results)),
+i AS (SELECT * FROM results WHERE file_date = (SELECT max(file_date) FROM results))"""
+
+# Earliest batch upserted with the latest, key (resultId, raceId).
+UPSERT_ALL_COLUMNS_SQL = """WITH t AS (SELECT DISTINCT * FROM results
+           WHERE file_date = (SELECT min(file_date) FROM results)),
+s AS (SELECT DISTINCT * FROM results WHERE file_date = (SELECT max(file_date) FROM results))
+SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.resultId = t.resultId
+                                                   AND s.raceId = t.raceId)
+UNION ALL SELECT * FROM s
+"""
+
+# Earliest batch with the latest batch's race partitions replaced (null is a partition).
+OVERWRITE_PARTITIONS_SQL = _FIRST_LAST + """
+SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM i WHERE i.raceId IS NOT DISTINCT FROM t.raceId)
+UNION ALL SELECT * FROM i
+"""
+
+# Earliest batch with the latest batch's named races dropped, then the latest appended.
+RELOAD_PARTITIONS_SQL = _FIRST_LAST + """
+SELECT * FROM t WHERE t.raceId IS NULL
+   OR t.raceId NOT IN (SELECT raceId FROM i WHERE raceId IS NOT NULL)
+UNION ALL SELECT * FROM i
+"""
+
+# Row count per race of the processed results.
+AUDIT_ROWS_PER_RACE_SQL = f"""
+SELECT race_id, count(*) AS row_count FROM ({PROCESSED_RESULTS_SQL}) GROUP BY race_id
+"""
+
+# Race and driver pairs stored more than once in the processed results.
+AUDIT_DUPLICATE_KEYS_SQL = f"""
+SELECT race_id, driver_id, count(*) AS row_count FROM ({PROCESSED_RESULTS_SQL})
+GROUP BY race_id, driver_id HAVING count(*) > 1
+"""
+
+
+def _ingest_batch_sql() -> str:
+    latest = ("(SELECT max(file_date) FROM (" + " UNION ALL ".join(
+        f"SELECT file_date FROM {n}" for n in FEEDS) + "))")
+    facts = {"results": PROCESSED_RESULTS_SQL, "pit_stops": PROCESSED_PIT_STOPS_SQL,
+             "lap_times": PROCESSED_LAP_TIMES_SQL, "qualifying": PROCESSED_QUALIFYING_SQL}
+    parts = []
+    for name in FEEDS:
+        read = f"(SELECT count(*) FROM {name} WHERE file_date = {latest})"
+        table = f"(SELECT count(*) FROM ({facts[name]}))" if name in facts else read
+        parts.append(f"SELECT '{name}' AS feed, {read} AS rows_read, {table} AS table_rows")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Rows read from the latest batch and rows of each processed table afterwards.
+INGEST_BATCH_SQL = _ingest_batch_sql()

@@ -147,16 +147,21 @@ def upsert(lake: Lakehouse, spec: TableSpec, source: DataFrame, key: Sequence[st
     """Upsert ``source`` into a partitioned table, replacing matched rows whole.
 
     Raises ``DuplicateSourceKeyError`` before writing anything when two source
-    rows match one stored row.
+    rows match one stored row. The staged source is computed once and reused by
+    the partition lookup, the check and the write.
     """
     stored_source = lake.to_stored(spec, source)
     if not lake.exists(spec):
         lake.write_stored_partitions(spec, stored_source)
         return
-    target = touched_partitions(lake, spec, stored_source, lake.read_stored(spec))
-    check_unambiguous(target, stored_source, key)
-    merged = merge_all_columns(target, stored_source, key)
-    lake.write_stored_partitions(spec, merged)
+    stored_source = stored_source.persist()
+    try:
+        target = touched_partitions(lake, spec, stored_source, lake.read_stored(spec))
+        check_unambiguous(target, stored_source, key)
+        merged = merge_all_columns(target, stored_source, key)
+        lake.write_stored_partitions(spec, merged)
+    finally:
+        stored_source.unpersist()
 
 
 def merge_update(lake: Lakehouse, spec: TableSpec, source: DataFrame, key: Sequence[str],
@@ -171,8 +176,12 @@ def merge_update(lake: Lakehouse, spec: TableSpec, source: DataFrame, key: Seque
             ins = ins.withColumn(created_col, lake.now())
         lake.write_stored_partitions(spec, ins.select(stored_source.columns))
         return
-    target = touched_partitions(lake, spec, stored_source, lake.read_stored(spec))
-    check_unambiguous(target, stored_source, key)
-    merged = merge_selected_columns(target, stored_source, key, update, lake.now(),
-                                    updated_col=updated_col, created_col=created_col)
-    lake.write_stored_partitions(spec, merged)
+    stored_source = stored_source.persist()
+    try:
+        target = touched_partitions(lake, spec, stored_source, lake.read_stored(spec))
+        check_unambiguous(target, stored_source, key)
+        merged = merge_selected_columns(target, stored_source, key, update, lake.now(),
+                                        updated_col=updated_col, created_col=created_col)
+        lake.write_stored_partitions(spec, merged)
+    finally:
+        stored_source.unpersist()

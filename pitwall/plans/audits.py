@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import name_key, null_field_names
+from pitwall.plans.ingestion import (PROCESSED_CIRCUITS_SQL, PROCESSED_CONSTRUCTORS_SQL,
+                                     PROCESSED_DRIVERS_SQL, PROCESSED_RACES_SQL,
+                                     PROCESSED_RESULTS_SQL)
 from pitwall.sources.feeds import FEEDS
 
 
@@ -141,3 +144,134 @@ def race_batch_windows(races: DataFrame, results: DataFrame, start: datetime,
                     "window_end", "first_results_batch",
                     F.coalesce(F.col("first_results_batch") == F.col("window_end"),
                                F.lit(False)).alias("on_time"))
+
+
+# -- reference SQL (DuckDB, over the feed tables as views) ------------------------
+
+def _validate_sql() -> str:
+    parts = []
+    for name, spec in FEEDS.items():
+        for column in spec.required:
+            parts.append(
+                f"SELECT '{name}' AS feed, file_date, '{column}' AS column_name, "
+                f"CAST(count(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS null_rows, "
+                f"CAST(count(*) AS BIGINT) AS total_rows FROM {name} GROUP BY file_date")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Nulls per batch in every required field of every feed.
+VALIDATE_FEEDS_SQL = _validate_sql()
+
+# Every results row with the required fields it lacks.
+QUARANTINE_BAD_RESULTS_SQL = f"""
+SELECT *, reason IS NOT NULL AS quarantined, reason FROM (
+  SELECT *, nullif(concat_ws(',', {", ".join(
+      f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in FEEDS['results'].required)}), '') AS reason
+  FROM results)
+"""
+
+# Namesakes among the latest drivers snapshot.
+NAMESAKE_DRIVERS_SQL = """
+SELECT name_key, count(*) AS driver_count, list_sort(list(driverId)) AS driver_ids
+FROM (
+  SELECT DISTINCT lower(trim(regexp_replace(nfc_normalize(name.forename || ' ' || name.surname),
+                                            '\\s+', ' ', 'g'))) AS name_key, driverId
+  FROM drivers
+  WHERE file_date = (SELECT max(file_date) FROM drivers) AND driverId IS NOT NULL)
+WHERE name_key IS NOT NULL
+GROUP BY name_key HAVING count(*) >= 2
+"""
+
+
+def _history_sql(feed: str) -> str:
+    cols = FEEDS[feed].columns
+    key, attrs = cols[0], cols[1:]
+    part = ", ".join(cols)
+    return f"""
+WITH b AS (SELECT file_date, row_number() OVER (ORDER BY file_date) AS bn
+           FROM (SELECT DISTINCT file_date FROM {feed})),
+r AS (SELECT DISTINCT {part}, file_date FROM {feed} WHERE {key} IS NOT NULL),
+x AS (SELECT r.*, b.bn, b.bn - row_number() OVER (PARTITION BY {part} ORDER BY b.bn) AS island
+      FROM r JOIN b USING (file_date)),
+runs AS (SELECT {part}, min(bn) AS f, max(bn) AS t FROM x GROUP BY {part}, island)
+SELECT {", ".join("runs." + c for c in cols)}, b1.file_date AS valid_from,
+       b2.file_date AS valid_to, b2.file_date IS NULL AS is_current
+FROM runs JOIN b b1 ON b1.bn = runs.f LEFT JOIN b b2 ON b2.bn = runs.t + 1
+"""
+
+
+# Versions of each driver / constructor across the batch snapshots.
+DRIVER_HISTORY_SQL = _history_sql("drivers")
+CONSTRUCTOR_HISTORY_SQL = _history_sql("constructors")
+
+
+def _corrections_sql() -> str:
+    cols = FEEDS["results"].columns
+    lags = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in cols + ["file_date"])
+    changes = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END"
+                        for c in sorted(cols))
+    return f"""
+WITH r AS (SELECT DISTINCT * FROM results WHERE resultId IS NOT NULL AND raceId IS NOT NULL),
+p AS (SELECT *, {lags} FROM r WINDOW w AS (PARTITION BY resultId, raceId ORDER BY file_date)),
+c AS (SELECT *, list_sort(list_filter([{changes}], lambda x: x IS NOT NULL)) AS changed_columns
+      FROM p WHERE p_file_date IS NOT NULL)
+SELECT resultId AS result_id, raceId AS race_id, p_file_date AS from_file_date,
+       file_date AS to_file_date, p_position AS old_position, position AS new_position,
+       p_points AS old_points, points AS new_points, changed_columns
+FROM c WHERE len(changed_columns) > 0
+"""
+
+
+# Results re-sent under the same key with changed values.
+RESULT_CORRECTIONS_SQL = _corrections_sql()
+
+# Fact rows delivered after their race's first batch.
+LATE_FACT_ROWS_SQL = "WITH c AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feed, raceId, file_date, count(*) AS n FROM {f} "
+    "WHERE raceId IS NOT NULL GROUP BY raceId, file_date"
+    for f in ("results", "pit_stops", "lap_times", "qualifying")) + """),
+f AS (SELECT raceId, min(file_date) AS first_file_date FROM c GROUP BY raceId)
+SELECT feed, raceId AS race_id, file_date, first_file_date, CAST(n AS BIGINT) AS late_rows
+FROM c JOIN f USING (raceId) WHERE file_date > first_file_date
+"""
+
+# Races of the latest calendar held within the weekly schedule (168-hour windows from
+# 2021-03-14 22:00 UTC, epoch second 1615759200, to 2021-04-25 22:00 UTC).
+RACE_BATCH_WINDOWS_SQL = """
+WITH r AS (SELECT DISTINCT raceId, date,
+                  date_diff('second', TIMESTAMP '1970-01-01', CAST(date AS TIMESTAMP)) AS s
+           FROM races WHERE file_date = (SELECT max(file_date) FROM races)
+             AND raceId IS NOT NULL AND date IS NOT NULL),
+w AS (SELECT raceId, date,
+             1615759200 + (CAST(floor((s - 1615759200) / 604800) AS BIGINT) + 1) * 604800 AS e
+      FROM r WHERE s >= 1615759200 AND s < 1619388000),
+f AS (SELECT raceId, min(file_date) AS first_results_batch FROM results
+      WHERE raceId IS NOT NULL GROUP BY raceId)
+SELECT w.raceId AS race_id, w.date AS race_date,
+       strftime(DATE '1970-01-01' + CAST(floor(e / 86400) AS INTEGER), '%Y-%m-%d') AS window_end,
+       f.first_results_batch,
+       coalesce(f.first_results_batch = strftime(DATE '1970-01-01'
+                + CAST(floor(e / 86400) AS INTEGER), '%Y-%m-%d'), false) AS on_time
+FROM w LEFT JOIN f USING (raceId)
+"""
+
+# Processed results with an unknown race, circuit, driver or team.
+ORPHAN_RESULTS_SQL = f"""
+WITH r AS ({PROCESSED_RESULTS_SQL}),
+ra AS (SELECT DISTINCT race_id, circuit_id FROM ({PROCESSED_RACES_SQL})),
+c AS (SELECT DISTINCT circuit_id FROM ({PROCESSED_CIRCUITS_SQL})),
+d AS (SELECT DISTINCT driver_id FROM ({PROCESSED_DRIVERS_SQL})),
+t AS (SELECT DISTINCT constructor_id FROM ({PROCESSED_CONSTRUCTORS_SQL})),
+j AS (
+  SELECT r.result_id, r.race_id, r.driver_id, r.constructor_id, r.file_date,
+         concat_ws(',', CASE WHEN ra.race_id IS NULL THEN 'race' END,
+                        CASE WHEN ra.race_id IS NOT NULL AND c.circuit_id IS NULL
+                             THEN 'circuit' END,
+                        CASE WHEN d.driver_id IS NULL THEN 'driver' END,
+                        CASE WHEN t.constructor_id IS NULL THEN 'constructor' END) AS missing
+  FROM r LEFT JOIN ra ON r.race_id = ra.race_id
+         LEFT JOIN c ON ra.circuit_id = c.circuit_id
+         LEFT JOIN d ON r.driver_id = d.driver_id
+         LEFT JOIN t ON r.constructor_id = t.constructor_id)
+SELECT * FROM j WHERE missing <> ''
+"""

@@ -136,3 +136,102 @@ def has_rows(df: DataFrame) -> bool:
 
 def batch_present(feed: DataFrame, file_date: str) -> bool:
     return has_rows(feed.where(F.col("file_date") == file_date).select("file_date"))
+
+
+# -- reference SQL (DuckDB, over the feed tables as views) ------------------------
+
+# Rows of each feed's latest batch: the processed dimension tables after loading it.
+def latest_batch_sql(feed: str) -> str:
+    return f"SELECT * FROM {feed} WHERE file_date = (SELECT max(file_date) FROM {feed})"
+
+
+# Processed results after every batch was applied oldest first: each batch keeps one
+# row per (raceId, driverId), the lowest resultId; a non-null (resultId, raceId) holds
+# its latest batch's row; rows with a null key are kept from every batch.
+PROCESSED_RESULTS_SQL = """
+SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id,
+       constructorId AS constructor_id, number, grid, position,
+       positionText AS position_text, positionOrder AS position_order, points, laps, time,
+       milliseconds, fastestLap AS fastest_lap, rank, fastestLapTime AS fastest_lap_time,
+       fastestLapSpeed AS fastest_lap_speed, file_date
+FROM (
+  SELECT *, max(file_date) OVER (PARTITION BY resultId, raceId) AS last_date
+  FROM (SELECT * FROM results
+        QUALIFY row_number() OVER (PARTITION BY file_date, raceId, driverId
+                                   ORDER BY resultId NULLS LAST) = 1)
+)
+WHERE resultId IS NULL OR raceId IS NULL OR file_date = last_date
+"""
+
+
+def fact_state_sql(feed: str, key: list[str], renames: list[str]) -> str:
+    """Processed rows of a fact feed without deduplication after every batch:
+    a batch that re-sends several copies of a stored key is rejected whole; a key
+    keeps as many copies as its first delivery had, with its latest batch's values;
+    rows with a null key are kept from every accepted batch."""
+    k = ", ".join(key)
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in key)
+    any_null = " OR ".join(f"{c} IS NULL" for c in key)
+    same = " AND ".join(f"e.{c} = c.{c}" for c in key)
+    c_not_null = " AND ".join(f"c.{c} IS NOT NULL" for c in key)
+    return f"""
+WITH c AS (SELECT file_date, {k}, count(*) AS n FROM {feed} GROUP BY ALL),
+rejected AS (
+  SELECT DISTINCT c.file_date FROM c
+  WHERE c.n >= 2 AND {c_not_null}
+    AND EXISTS (SELECT 1 FROM c e WHERE e.file_date < c.file_date AND {same})),
+ok AS (SELECT * FROM {feed} WHERE file_date NOT IN (SELECT file_date FROM rejected)),
+okc AS (SELECT file_date, {k}, count(*) AS n FROM ok WHERE {not_null} GROUP BY ALL),
+keyed AS (SELECT {k}, arg_min(n, file_date) AS mult, max(file_date) AS last_date
+          FROM okc GROUP BY ALL),
+latest AS (SELECT DISTINCT ok.* FROM ok JOIN keyed USING ({k})
+           WHERE ok.file_date = keyed.last_date),
+state AS (
+  SELECT * EXCLUDE (rep) FROM (
+    SELECT latest.*, unnest(range(keyed.mult)) AS rep FROM latest JOIN keyed USING ({k}))
+  UNION ALL BY NAME
+  SELECT * FROM ok WHERE {any_null})
+SELECT {", ".join(renames)}, file_date FROM state
+"""
+
+
+PROCESSED_LAP_TIMES_SQL = fact_state_sql(
+    "lap_times", ["raceId", "driverId", "lap"],
+    ["raceId AS race_id", "driverId AS driver_id", "lap", "position", "time", "milliseconds"])
+
+PROCESSED_PIT_STOPS_SQL = fact_state_sql(
+    "pit_stops", ["raceId", "driverId", "stop"],
+    ["raceId AS race_id", "driverId AS driver_id", "stop", "lap", "time", "duration",
+     "milliseconds"])
+
+PROCESSED_QUALIFYING_SQL = fact_state_sql(
+    "qualifying", ["raceId", "qualifyId"],
+    ["qualifyId AS qualify_id", "raceId AS race_id", "driverId AS driver_id",
+     "constructorId AS constructor_id", "number", "position", "q1", "q2", "q3"])
+
+PROCESSED_RACES_SQL = f"""
+SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name, date, time
+FROM ({latest_batch_sql('races')})
+"""
+
+PROCESSED_CIRCUITS_SQL = f"""
+SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country
+FROM ({latest_batch_sql('circuits')})
+"""
+
+PROCESSED_DRIVERS_SQL = f"""
+SELECT driverId AS driver_id, name.forename || ' ' || name.surname AS name, number, nationality
+FROM ({latest_batch_sql('drivers')})
+"""
+
+PROCESSED_CONSTRUCTORS_SQL = f"""
+SELECT constructorId AS constructor_id, name FROM ({latest_batch_sql('constructors')})
+"""
+
+# One row per (file_date, raceId, driverId): the lowest resultId, nulls last.
+DEDUP_RESULTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId
+                               ORDER BY resultId NULLS LAST) AS rn
+  FROM results) WHERE rn = 1
+"""

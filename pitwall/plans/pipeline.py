@@ -61,8 +61,9 @@ def feeds_present(feeds: dict[str, DataFrame], file_date: str) -> dict[str, bool
 
 
 def ingest_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str,
-                 data_source: str) -> BatchRun:
-    """Load all eight feeds of one batch: replace the dimensions, upsert the facts."""
+                 data_source: str, names: tuple[str, ...] | None = None) -> BatchRun:
+    """Load all eight feeds of one batch (or only ``names``): replace the
+    dimensions, upsert the facts."""
     run = BatchRun(file_date)
     present = feeds_present(feeds, file_date)
     if not any(present.values()):
@@ -71,7 +72,7 @@ def ingest_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str,
     missing = sorted(n for n, p in present.items() if not p)
     if missing:
         raise PartialBatchError(f"batch {file_date} lacks feeds {missing}")
-    for name in FEEDS:
+    for name in names or tuple(FEEDS):
         try:
             load_feed_batch(lake, feeds[name], name, file_date, data_source)
         except DuplicateSourceKeyError as err:
