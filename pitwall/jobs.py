@@ -91,6 +91,12 @@ def loaded_lakehouse(spark: SparkSession, store: str, table: str = "presentation
         return _built[key]
 
 
+def forget_builds() -> None:
+    """Drop the remembered lakehouse builds, so the next job rebuilds its inputs."""
+    with _lock:
+        _built.clear()
+
+
 def processed(spark: SparkSession, store: str, name: str) -> DataFrame:
     """A processed or presentation table after every batch of the store."""
     lake = loaded_lakehouse(spark, store, name)

@@ -18,6 +18,7 @@ These keep what the scheduled pipelines do to the data, as plain function calls:
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 
@@ -72,38 +73,61 @@ def ingest_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str,
     missing = sorted(n for n, p in present.items() if not p)
     if missing:
         raise PartialBatchError(f"batch {file_date} lacks feeds {missing}")
-    for name in names or tuple(FEEDS):
-        try:
-            load_feed_batch(lake, feeds[name], name, file_date, data_source)
-        except DuplicateSourceKeyError as err:
-            log.warning("batch %s of %s rejected: %s", file_date, name, err)
-            run.failed[name] = str(err)
+    # The feeds load independently: their Spark jobs are submitted side by side.
+    run.failed.update(_run_side_by_side({
+        name: (lambda n=name: load_feed_batch(lake, feeds[n], n, file_date, data_source))
+        for name in names or tuple(FEEDS)}, file_date))
     run.loaded = True
     return run
 
 
+def _run_side_by_side(steps: dict, file_date: str) -> dict[str, str]:
+    """Run independent steps from concurrent threads; a rejected merge is recorded
+    for its step, any other error is raised once all steps finished."""
+    failed: dict[str, str] = {}
+    errors = []
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        for name, future in futures.items():
+            try:
+                future.result()
+            except DuplicateSourceKeyError as err:
+                log.warning("batch %s of %s rejected: %s", file_date, name, err)
+                failed[name] = str(err)
+            except Exception as err:  # re-raised below, after the other steps ended
+                errors.append(err)
+    if errors:
+        raise errors[0]
+    return failed
+
+
 def transform_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str) -> BatchRun:
-    """Derive the four presentation tables for one batch."""
+    """Derive the four presentation tables for one batch.
+
+    race_results comes first and both standings follow it only if it succeeded;
+    the scored results depend on neither and run alongside.
+    """
     run = BatchRun(file_date)
     if not any(feeds_present(feeds, file_date).values()):
         return run
     run.loaded = True
-    try:
-        pres.transform_race_results(lake, file_date)
-    except DuplicateSourceKeyError as err:
-        run.failed["race_results"] = str(err)
-    if "race_results" not in run.failed:
-        steps = [("driver_standings", pres.transform_driver_standings),
-                 ("constructor_standings", pres.transform_constructor_standings)]
-    else:
-        steps = []
-    steps.append(("calculated_race_results", pres.transform_calculated))
-    for name, step in steps:
+
+    def results_then_standings() -> None:
         try:
-            step(lake, file_date)
+            pres.transform_race_results(lake, file_date)
         except DuplicateSourceKeyError as err:
-            log.warning("batch %s of %s rejected: %s", file_date, name, err)
-            run.failed[name] = str(err)
+            log.warning("batch %s of race_results rejected: %s", file_date, err)
+            run.failed["race_results"] = str(err)
+            return
+        run.failed.update(_run_side_by_side({
+            "driver_standings": lambda: pres.transform_driver_standings(lake, file_date),
+            "constructor_standings": lambda: pres.transform_constructor_standings(
+                lake, file_date)}, file_date))
+
+    run.failed.update(_run_side_by_side({
+        "race_results": results_then_standings,
+        "calculated_race_results": lambda: pres.transform_calculated(lake, file_date)},
+        file_date))
     return run
 
 
