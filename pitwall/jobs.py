@@ -615,3 +615,15 @@ def _ingest_batch_sql() -> str:
 
 # Rows read from the latest batch and rows of each processed table afterwards.
 INGEST_BATCH_SQL = _ingest_batch_sql()
+
+
+# -- graphs ----------------------------------------------------------------------
+
+def teammate_components(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.careers import teammate_components as components
+    return components(*_tables(spark, store, "results"))
+
+
+def driver_dominance_pagerank(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.careers import driver_dominance_pagerank as pagerank
+    return pagerank(*_tables(spark, store, "results"))
