@@ -627,3 +627,10 @@ def teammate_components(spark: SparkSession, store: str) -> DataFrame:
 def driver_dominance_pagerank(spark: SparkSession, store: str) -> DataFrame:
     from pitwall.plans.careers import driver_dominance_pagerank as pagerank
     return pagerank(*_tables(spark, store, "results"))
+
+
+# -- models ----------------------------------------------------------------------
+
+def points_finish_model(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.models import points_finish_model as model
+    return model(*_tables(spark, store, "results", "races", "qualifying"))
