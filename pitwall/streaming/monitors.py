@@ -44,12 +44,14 @@ def stream_live_standings(lake: Lakehouse, landing: str, checkpoint: str,
     def apply(rows: DataFrame, d: str) -> None:
         load_fact(lake, rows, "results", d, data_source)
         touched = (rows.select(F.col("raceId").alias("race_id")).distinct()
-                   .join(races, "race_id").select("race_year").distinct())
-        season_races = races.join(touched, "race_year", "left_semi")
+                   .join(races, "race_id").select(F.col("race_year").alias("__season"))
+                   .distinct())
+        # A season without a year is a season too: match seasons null-safely.
+        season_races = races.join(touched, races["race_year"].eqNullSafe(touched["__season"]),
+                                  "left_semi")
         results = read_processed(lake, "results").join(season_races.select("race_id"),
                                                        "race_id", "left_semi")
-        fresh = season_standings_by_driver_id(results, races.join(touched, "race_year",
-                                                                  "left_semi"))
+        fresh = season_standings_by_driver_id(results, season_races)
         lake.overwrite_partitions(STANDINGS_BY_ID, fresh)
 
     run_dated_batches(lake, "live_standings", feed_stream(lake.spark, landing, "results"),
