@@ -59,6 +59,16 @@ def ambiguous_source_keys(target: DataFrame, source: DataFrame,
 
 
 def check_unambiguous(target: DataFrame, source: DataFrame, key: Sequence[str]) -> None:
+    """Raise ``DuplicateSourceKeyError`` when two source rows match one stored row.
+
+    The source alone is checked first: when no key repeats in it (the usual
+    case), no stored row can be matched twice and the table is not read.
+    """
+    repeated = source.groupBy(*key).count().where(F.col("count") > 1)
+    for k in key:
+        repeated = repeated.where(F.col(k).isNotNull())
+    if repeated.isEmpty():
+        return
     bad = ambiguous_source_keys(target, source, key)
     if not bad.isEmpty():
         sample = [r.asDict() for r in bad.limit(5).collect()]

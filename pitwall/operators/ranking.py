@@ -1,17 +1,18 @@
 """Order statistics without sending a whole group to one task.
 
 ``rank_within`` gives ``rank()`` (ties share a rank and leave a gap) and
-``exact_quantile`` gives exact order statistics such as the median. Both rest on
+``exact_median`` gives exact order statistics. Both rest on
 the same observation: a row's position in its group only depends on how many
 rows of the group have a strictly smaller ordering key. So:
 
 1. count rows per distinct (group, key) with a partial aggregate, which
    collapses hot keys before any shuffle;
-2. range-partition those counts by (group, key), so every task holds a bounded
-   slice even when one group holds most rows, and take running totals inside
-   each slice;
-3. offset each slice by the totals of the earlier slices of the same group
-   (a table of at most slices + groups rows).
+2. take running totals of those counts. A small table of distinct keys (up to
+   ``SMALL_KEY_TABLE`` rows) gets one window per group. A larger one is
+   range-partitioned by (group, key), so every task holds a bounded slice even
+   when one group holds most rows; running totals are taken inside each slice
+   and offset by the totals of the earlier slices of the same group (a table of
+   at most slices + groups rows).
 """
 
 from __future__ import annotations
@@ -27,11 +28,25 @@ def _sort(name: str, descending: bool) -> Column:
     return c.desc_nulls_last() if descending else c.asc_nulls_last()
 
 
+# Up to this many distinct (group, key) rows, running totals are taken with one
+# window per group: no group can then exceed this bound in one task.
+SMALL_KEY_TABLE = 5_000_000
+
+
 def rows_before(counts: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]],
                 count_col: str = "__n") -> DataFrame:
     """Add ``__before``: the number of rows of the same group with a strictly
-    smaller key, given one row per distinct (group, key) with its row count."""
+    smaller key, given one row per distinct (group, key) with its row count.
+
+    The distinct-key table is measured first; a small one is ranked with a plain
+    window, a large one by range-partitioned slices.
+    """
     group = list(group)
+    if counts.limit(SMALL_KEY_TABLE + 1).count() <= SMALL_KEY_TABLE:
+        w = (Window.partitionBy(*group).orderBy(*[_sort(c, d) for c, d in order])
+             .rowsBetween(Window.unboundedPreceding, -1))
+        return counts.select(*counts.columns,
+                             F.coalesce(F.sum(count_col).over(w), F.lit(0)).alias("__before"))
     sort = [F.col(g).asc_nulls_first() for g in group] + [_sort(c, d) for c, d in order]
     sliced = counts.repartitionByRange(*sort).withColumn("__slice", F.spark_partition_id())
     in_slice = (Window.partitionBy("__slice", *group)
@@ -75,24 +90,26 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str,
     return _join_back(df, ranks, group + keys)
 
 
-def kth_smallest(df: DataFrame, group: Sequence[str], value: str, k: Column,
-                 out: str) -> DataFrame:
-    """Per group, the ``k``-th smallest non-null ``value`` (``k`` is a column
-    expression over ``__count``, the group's number of non-null values)."""
+def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str) -> DataFrame:
+    """Per group, the exact median of the non-null ``value``s: the mean of the two
+    middle values when their number is even. Groups without values are absent.
+
+    Both middle values come from one pass over the distinct-value counts.
+    """
     group = list(group)
     vals = df.where(F.col(value).isNotNull())
     counts = vals.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
     before = rows_before(counts, group, [(value, False)])
     sizes = counts.groupBy(*group).agg(F.sum("__n").alias("__count"))
     located = _join_back(before, sizes, group)
-    hit = located.where((F.col("__before") < k) & (k <= F.col("__before") + F.col("__n")))
-    return hit.select(*group, F.col(value).alias(out))
+    lo_k = F.floor((F.col("__count") + 1) / 2)
+    hi_k = F.floor(F.col("__count") / 2) + 1
+    first, last = F.col("__before"), F.col("__before") + F.col("__n")
 
+    def holds(k):
+        return (first < k) & (k <= last)
 
-def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str) -> DataFrame:
-    """Per group, the exact median of the non-null ``value``s: the mean of the two
-    middle values when their number is even. Groups without values are absent."""
-    lo = kth_smallest(df, group, value, F.floor((F.col("__count") + 1) / 2), "__lo")
-    hi = kth_smallest(df, group, value, F.floor(F.col("__count") / 2) + 1, "__hi")
-    both = _join_back(lo, hi, list(group))
+    both = located.where(holds(lo_k) | holds(hi_k)).groupBy(*group).agg(
+        F.max(F.when(holds(lo_k), F.col(value))).alias("__lo"),
+        F.max(F.when(holds(hi_k), F.col(value))).alias("__hi"))
     return both.select(*group, ((F.col("__lo").cast("double") + F.col("__hi")) / 2).alias(out))
