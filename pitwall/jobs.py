@@ -339,8 +339,18 @@ def weekly_backfill(spark: SparkSession, store: str) -> DataFrame:
 def full_reload(spark: SparkSession, store: str) -> DataFrame:
     feeds = read_feeds(spark, store)
     lake = new_lakehouse(spark, "reload")
-    rebuilt = pipeline.full_reload(lake, feeds, DATA_SOURCE)
-    return pipeline.table_counts(rebuilt)
+    prefix = "f1_" + lake.root.rsplit("-", 1)[-1]
+    pipeline.full_reload(lake, feeds, DATA_SOURCE, catalog_prefix=prefix)
+    # Counted through the catalog tables the reload registered.
+    counts = None
+    for layer, tables in (("processed", PROCESSED_TABLES), ("presentation",
+                                                          pres.PRESENTATION_TABLES)):
+        for name in tables:
+            part = (spark.table(f"{prefix}_{layer}.{name}").groupBy().count()
+                    .select(F.lit(name).alias("table_name"),
+                            F.col("count").alias("table_rows")))
+            counts = part if counts is None else counts.unionByName(part)
+    return counts
 
 
 def replay_batch(spark: SparkSession, store: str, file_date: str = "2021-03-28") -> DataFrame:

@@ -30,6 +30,7 @@ from pitwall.operators.merge import DuplicateSourceKeyError
 from pitwall.operators.tables import Lakehouse, TableSpec, count_rows
 from pitwall.plans.ingestion import PROCESSED_TABLES, load_feed_batch
 from pitwall.plans import presentation as pres
+from pitwall.sources.catalog import create_layers, drop_layers, register_tables
 from pitwall.sources.feeds import FEEDS, batch_dates
 
 log = logging.getLogger(__name__)
@@ -198,13 +199,31 @@ def weekly_backfill(lake: Lakehouse, feeds: dict[str, DataFrame], start: datetim
     return lake.read(BACKFILL_LOG)
 
 
-def full_reload(lake: Lakehouse, feeds: dict[str, DataFrame], data_source: str) -> Lakehouse:
+def full_reload(lake: Lakehouse, feeds: dict[str, DataFrame], data_source: str,
+                catalog_prefix: str | None = None) -> Lakehouse:
     """Rebuild every processed and presentation table from all batches.
 
     The layers are reset by starting a new, empty generation of the lakehouse
     (earlier generations stay untouched on storage); every batch date in the feeds
-    is then processed oldest first. Returns the rebuilt lakehouse.
+    is then processed oldest first. With ``catalog_prefix``, the processed and
+    presentation namespaces are dropped with their tables, recreated empty and,
+    after the rebuild, hold the new tables. Returns the rebuilt lakehouse.
     """
     fresh = lake.next_generation()
+    if catalog_prefix:
+        drop_layers(lake.spark, catalog_prefix)
+        create_layers(lake.spark, catalog_prefix, f"{fresh.root}/g{fresh.generation}")
     process_batches(fresh, feeds, batch_dates(*feeds.values()), data_source)
+    if catalog_prefix:
+        register_layers(fresh, catalog_prefix)
     return fresh
+
+
+def register_layers(lake: Lakehouse, prefix: str) -> list[str]:
+    """Register the lakehouse's processed and presentation tables in the catalog."""
+    create_layers(lake.spark, prefix, f"{lake.root}/g{lake.generation}")
+    names = register_tables(lake.spark, prefix, "processed",
+                            [(lake, t) for t in PROCESSED_TABLES.values()])
+    names += register_tables(lake.spark, prefix, "presentation",
+                             [(lake, t) for t in pres.PRESENTATION_TABLES.values()])
+    return names
