@@ -644,3 +644,8 @@ def driver_dominance_pagerank(spark: SparkSession, store: str) -> DataFrame:
 def points_finish_model(spark: SparkSession, store: str) -> DataFrame:
     from pitwall.plans.models import points_finish_model as model
     return model(*_tables(spark, store, "results", "races", "qualifying"))
+
+
+def race_strength_model(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.careers import race_strength_model as strengths
+    return strengths(*_tables(spark, store, "results", "races"))

@@ -108,3 +108,53 @@ def head_to_head_pagerank(finishes: DataFrame, damping: float = 0.85,
         if change < tolerance:
             break
     return scores.select("driver_id", "score")
+
+
+def plackett_luce_strengths(orders: DataFrame, group: str = "season", prior: float = 1.0,
+                            tolerance: float = 1e-6, max_iterations: int = 300) -> DataFrame:
+    """Latent strengths from full finishing orders, fitted separately per ``group``.
+
+    ``orders`` holds (group, race_id, driver_id, place) with places 1..n per race.
+    Under the Plackett-Luce model a race's order has probability
+    prod_j s_(j) / sum_{k >= j} s_(k). The strengths maximise that likelihood under
+    a weak Gamma(1 + prior, prior) prior, so a driver who is always last keeps a
+    finite strength, and are scaled to mean 1 per group. Each iteration is the
+    minorise-maximise update s_i = (wins_i + prior) / (sum over the stages i took
+    part in of 1 / stage total + prior), where the stage totals are running sums
+    over a race's places. Returns (group, driver_id, strength).
+    """
+    spark = orders.sparkSession
+    rows = orders.select(group, "race_id", "driver_id", "place").repartition("race_id")
+    field = Window.partitionBy("race_id")
+    rows = rows.withColumn("__n", F.count(F.lit(1)).over(field)).checkpoint()
+    stage_wins = rows.groupBy(group, "driver_id").agg(
+        F.count_if(F.col("place") < F.col("__n")).cast("double").alias("__wins"))
+    strengths = stage_wins.withColumn("strength", F.lit(1.0)).checkpoint()
+    if strengths.isEmpty():
+        return spark.createDataFrame([], f"{group} int, driver_id long, strength double")
+    from_here = (Window.partitionBy("race_id").orderBy(F.col("place").desc())
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    up_to_here = (Window.partitionBy("race_id").orderBy("place")
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    for _ in range(max_iterations):
+        s = strengths.select(group, "driver_id", "strength")
+        staged = (rows.join(s, [group, "driver_id"])
+                  .withColumn("__total", F.sum("strength").over(from_here))
+                  .withColumn("__inv", F.when(F.col("place") < F.col("__n"),
+                                              1.0 / F.col("__total")).otherwise(0.0))
+                  .withColumn("__taken", F.sum("__inv").over(up_to_here)))
+        denominators = staged.groupBy(group, "driver_id").agg(F.sum("__taken").alias("__den"))
+        raw = (strengths.join(denominators, [group, "driver_id"])
+               .withColumn("__raw", (F.col("__wins") + prior) / (F.col("__den") + prior))
+               .checkpoint())
+        scale = raw.groupBy(group).agg(F.avg("__raw").alias("__mean"))
+        new = (raw.join(scale, group)
+               .select(group, "driver_id", "__wins", "strength",
+                       (F.col("__raw") / F.col("__mean")).alias("__next"))
+               .checkpoint())
+        change = new.agg(F.max(F.abs(F.log(F.col("__next")) - F.log(F.col("strength"))))) \
+            .collect()[0][0]
+        strengths = new.select(group, "driver_id", "__wins", F.col("__next").alias("strength"))
+        if change < tolerance:
+            break
+    return strengths.select(group, "driver_id", "strength")

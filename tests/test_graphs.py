@@ -106,3 +106,34 @@ def test_components_isolated_and_chained(spark):
                                   "n long, g string")
     got = connected_components(nodes, links, "n", "g").collect()
     assert_same_rows(got, [(1, 1, 1), (2, 2, 3), (3, 2, 3), (5, 2, 3), (4, 4, 1), (6, 6, 1)])
+
+
+def brute_plackett_luce(races, prior=1.0, iterations=3000):
+    drivers = sorted({d for order in races for d in order})
+    s = {d: 1.0 for d in drivers}
+    for _ in range(iterations):
+        wins = {d: 0.0 for d in drivers}
+        den = {d: 0.0 for d in drivers}
+        for order in races:
+            for j in range(len(order) - 1):
+                total = sum(s[d] for d in order[j:])
+                wins[order[j]] += 1
+                for d in order[j:]:
+                    den[d] += 1.0 / total
+        raw = {d: (wins[d] + prior) / (den[d] + prior) for d in drivers}
+        mean = sum(raw.values()) / len(raw)
+        s = {d: v / mean for d, v in raw.items()}
+    return s
+
+
+def test_plackett_luce_against_brute_force(spark):
+    from pitwall.operators.graph import plackett_luce_strengths
+
+    races = [[1, 2, 3, 4], [2, 1, 3], [1, 3, 2, 4], [4, 1, 2]]
+    rows = [(2020, r, d, p + 1) for r, order in enumerate(races) for p, d in enumerate(order)]
+    df = spark.createDataFrame(rows, "season int, race_id long, driver_id long, place int")
+    got = {r.driver_id: r.strength
+           for r in plackett_luce_strengths(df, tolerance=1e-10).collect()}
+    expected = brute_plackett_luce(races)
+    for d, v in expected.items():
+        assert got[d] == pytest.approx(v, rel=1e-5)
