@@ -649,3 +649,8 @@ def points_finish_model(spark: SparkSession, store: str) -> DataFrame:
 def race_strength_model(spark: SparkSession, store: str) -> DataFrame:
     from pitwall.plans.careers import race_strength_model as strengths
     return strengths(*_tables(spark, store, "results", "races"))
+
+
+def lap_time_forecast(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.models import lap_time_forecast as forecast
+    return forecast(*_tables(spark, store, "lap_times", "pit_stops", "races"))
