@@ -292,14 +292,11 @@ def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
 
 
 def ingest_batch(spark: SparkSession, store: str) -> DataFrame:
+    """The latest batch ingested after every earlier one: rows read from each feed
+    and rows of each processed table afterwards."""
     feeds = read_feeds(spark, store)
-    dates = batch_dates(*feeds.values())
-    target = dates[-1]
-    lake = new_lakehouse(spark, "ingest-batch")
-    for d in dates:
-        if d < target:
-            pipeline.ingest_batch(lake, feeds, d, DATA_SOURCE)
-    pipeline.ingest_batch(lake, feeds, target, DATA_SOURCE)
+    target = batch_dates(*feeds.values())[-1]
+    lake = loaded_lakehouse(spark, store, "presentation")
     read = None
     for name, feed in feeds.items():
         part = (feed.where(F.col("file_date") == target).agg(F.count(F.lit(1)).alias("rows_read"))
@@ -311,22 +308,16 @@ def ingest_batch(spark: SparkSession, store: str) -> DataFrame:
 
 
 def transform_batch(spark: SparkSession, store: str) -> DataFrame:
-    feeds = read_feeds(spark, store)
-    dates = batch_dates(*feeds.values())
-    lake = new_lakehouse(spark, "transform-batch")
-    for d in dates[:-1]:
-        pipeline.process_batch(lake, feeds, d, DATA_SOURCE)
-    pipeline.ingest_batch(lake, feeds, dates[-1], DATA_SOURCE)
-    pipeline.transform_batch(lake, feeds, dates[-1])
+    """Presentation tables after the latest batch was transformed (every earlier
+    batch processed first, oldest first)."""
+    lake = loaded_lakehouse(spark, store, "presentation")
     return pipeline.count_rows(lake, list(pres.PRESENTATION_TABLES.values()))
 
 
 def process_batch(spark: SparkSession, store: str) -> DataFrame:
-    feeds = read_feeds(spark, store)
-    dates = batch_dates(*feeds.values())
-    lake = new_lakehouse(spark, "process-batch")
-    pipeline.process_batches(lake, feeds, dates, DATA_SOURCE)
-    return pipeline.table_counts(lake)
+    """All twelve tables after the latest batch was processed end to end (every
+    earlier batch processed first, oldest first)."""
+    return pipeline.table_counts(loaded_lakehouse(spark, store, "presentation"))
 
 
 def weekly_backfill(spark: SparkSession, store: str) -> DataFrame:
