@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.operators import merge as merges
-from pitwall.operators.tables import Lakehouse, TableSpec
+from pitwall.operators.tables import Lakehouse, TableSpec, id_block
 from pitwall.plans import analysis, pipeline
 from pitwall.plans import presentation as pres
 from pitwall.plans.ingestion import (PROCESSED_LAP_TIMES_SQL, PROCESSED_PIT_STOPS_SQL,
@@ -184,10 +184,17 @@ def _first_and_last(spark: SparkSession, store: str) -> tuple[DataFrame, DataFra
     return first, last
 
 
+def _results_by_race_block(schema: T.StructType) -> TableSpec:
+    """The results feed stored in range blocks of raceId (a pure function of the
+    key, so a merge only ever needs the blocks holding source rows)."""
+    return TableSpec("results_by_race", "scratch", schema, partition="race_block",
+                     derive=id_block("raceId"))
+
+
 def upsert_all_columns(spark: SparkSession, store: str) -> DataFrame:
     first, last = _first_and_last(spark, store)
     lake = new_lakehouse(spark, "upsert")
-    spec = _raw_results_table()
+    spec = _results_by_race_block(FEEDS["results"].stored_schema)
     lake.overwrite_partitions(spec, first.distinct())
     merges.upsert(lake, spec, last.distinct(), ["resultId", "raceId"])
     return lake.read(spec)
@@ -197,7 +204,7 @@ def upsert_selected_columns(spark: SparkSession, store: str) -> DataFrame:
     first, last = _first_and_last(spark, store)
     schema = T.StructType(FEEDS["results"].stored_schema.fields
                           + [T.StructField("updated_date", T.TimestampType())])
-    spec = TableSpec("results_by_race", "scratch", schema, partition="raceId")
+    spec = _results_by_race_block(schema)
     lake = new_lakehouse(spark, "merge")
     lake.overwrite_partitions(
         spec, first.distinct().withColumn("updated_date", F.lit(None).cast("timestamp")))

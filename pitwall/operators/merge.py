@@ -178,7 +178,11 @@ def merge_update(lake: Lakehouse, spec: TableSpec, source: DataFrame, key: Seque
                  update: Sequence[str], updated_col: str = "updated_date",
                  created_col: str | None = None) -> None:
     """Merge ``source`` into a partitioned table, updating only ``update`` columns
-    of matched rows; see ``merge_selected_columns``."""
+    of matched rows; see ``merge_selected_columns``. Stamp columns the source
+    lacks are added empty."""
+    for field in spec.schema.fields:
+        if field.name not in source.columns and field.name in (updated_col, created_col):
+            source = source.withColumn(field.name, F.lit(None).cast(field.dataType))
     stored_source = lake.to_stored(spec, source)
     if not lake.exists(spec):
         ins = stored_source.withColumn(updated_col, F.lit(None).cast("timestamp"))

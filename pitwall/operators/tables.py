@@ -56,10 +56,16 @@ class TableSpec:
         return T.StructType(fields)
 
 
-def race_block(lake: "Lakehouse") -> Column:
-    """Range bucket of race_id: new races land in the newest buckets, so a batch
-    rewrites few partitions, while the number of folders stays bounded."""
-    return F.floor(F.col("race_id") / F.lit(lake.race_block_width)).cast("long")
+def id_block(column: str) -> Callable[["Lakehouse"], Column]:
+    """Range bucket of an id column (``lake.race_block_width`` consecutive ids per
+    bucket): new ids land in the newest buckets, so a batch rewrites few
+    partitions, while the number of folders stays bounded."""
+    def derive(lake: "Lakehouse") -> Column:
+        return F.floor(F.col(column) / F.lit(lake.race_block_width)).cast("long")
+    return derive
+
+
+race_block = id_block("race_id")
 
 
 class Lakehouse:
