@@ -7,8 +7,9 @@
   batch) per race over the append-only lap stream, kept in Spark's state
   store and mirrored into a table keyed by race.
 - ``stream_late_arrivals``: the earliest batch seen per race is kept in a state
-  table; each micro-batch first reduces its rows to counts per (feed, race,
-  batch), so a hot race never travels as one group, then emits its late rows.
+  table partitioned by race block; each micro-batch first reduces its rows to
+  counts per (feed, race, batch), so a hot race never travels as one group,
+  reads only the state of its races' blocks, then emits its late rows.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.operators.merge import upsert
+from pitwall.operators.merge import touched_partitions, upsert
 from pitwall.operators.tables import Lakehouse, TableSpec, race_block
 from pitwall.plans.careers import season_standings_by_driver_id
 from pitwall.plans.ingestion import load_fact, read_processed
@@ -111,9 +112,15 @@ def stream_late_arrivals(lake: Lakehouse, landing: str, checkpoint: str) -> None
     union = union.where(F.col("race_id").isNotNull())
 
     def apply(rows: DataFrame, d: str) -> None:
-        counts = rows.groupBy("feed", "race_id", "file_date").agg(
-            F.count(F.lit(1)).alias("late_rows"))
+        counts = (rows.groupBy("feed", "race_id", "file_date")
+                  .agg(F.count(F.lit(1)).alias("late_rows")).persist())
         seen = lake.read(FIRST_BATCH)
+        if lake.exists(FIRST_BATCH):
+            # Only the state of the race blocks this batch holds is read.
+            seen = touched_partitions(lake, FIRST_BATCH, lake.to_stored(
+                FIRST_BATCH, counts.select("race_id", F.lit(None).cast("string")
+                                           .alias("first_file_date"))),
+                lake.read_stored(FIRST_BATCH)).select(*FIRST_BATCH.columns)
         known = counts.join(seen, "race_id", "left")
         late = known.where(F.col("first_file_date").isNotNull()
                            & (F.col("file_date") > F.col("first_file_date")))
@@ -121,6 +128,7 @@ def stream_late_arrivals(lake: Lakehouse, landing: str, checkpoint: str) -> None
         new = (known.where(F.col("first_file_date").isNull()).select("race_id").distinct()
                .withColumn("first_file_date", F.lit(d)))
         upsert(lake, FIRST_BATCH, new, ["race_id"])
+        counts.unpersist()
 
     run_dated_batches(lake, "late_arrivals", union, checkpoint, apply)
 
