@@ -569,7 +569,7 @@ def sample_lap_times(spark: SparkSession, store: str, seed: int = 7) -> DataFram
     return sample_laps(laps, races, 0.01, seed)
 
 
-# -- reference SQL (DuckDB, over the feed tables as views) ------------------------
+# -- SQL stating the results (DuckDB, over the feed tables as views) ---------------
 
 _FIRST_LAST = """WITH t AS (SELECT * FROM results WHERE file_date = (SELECT min(file_date) FROM results)),
 i AS (SELECT * FROM results WHERE file_date = (SELECT max(file_date) FROM results))"""

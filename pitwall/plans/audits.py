@@ -146,7 +146,7 @@ def race_batch_windows(races: DataFrame, results: DataFrame, start: datetime,
                                F.lit(False)).alias("on_time"))
 
 
-# -- reference SQL (DuckDB, over the feed tables as views) ------------------------
+# -- SQL stating the results (DuckDB, over the feed tables as views) ---------------
 
 def _validate_sql() -> str:
     parts = []

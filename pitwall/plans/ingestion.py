@@ -138,7 +138,7 @@ def batch_present(feed: DataFrame, file_date: str) -> bool:
     return has_rows(feed.where(F.col("file_date") == file_date).select("file_date"))
 
 
-# -- reference SQL (DuckDB, over the feed tables as views) ------------------------
+# -- SQL stating the results (DuckDB, over the feed tables as views) ---------------
 
 # Rows of each feed's latest batch: the processed dimension tables after loading it.
 def latest_batch_sql(feed: str) -> str:
