@@ -375,16 +375,17 @@ def audit_duplicate_keys(spark: SparkSession, store: str) -> DataFrame:
 
 
 def audit_merge_counts(spark: SparkSession, store: str) -> DataFrame:
-    feeds = read_feeds(spark, store)
-    dates = batch_dates(*feeds.values())
-    lake = new_lakehouse(spark, "merge-counts")
-    for d in dates[:-1]:
-        pipeline.process_batch(lake, feeds, d, DATA_SOURCE)
-    pipeline.ingest_batch(lake, feeds, dates[-1], DATA_SOURCE)
-    staged = pres.calculated_source(lake, dates[-1]).count()
-    pipeline.transform_batch(lake, feeds, dates[-1])
-    table = lake.read(pres.CALCULATED_RACE_RESULTS).count()
-    return _counts_frame(spark, [(staged, table)], "staged_rows long, table_rows long")
+    """Rows the latest batch staged for the scored-results merge and rows of that
+    table afterwards. Transforming a batch leaves the processed tables as its
+    ingestion wrote them, so the staged rows are read from the built lakehouse."""
+    lake = loaded_lakehouse(spark, store, "calculated_race_results")
+    latest = batch_dates(*read_feeds(spark, store).values())[-1]
+    staged = pres.calculated_source(lake, latest).agg(F.count(F.lit(1)).alias("staged_rows"))
+    table = lake.read(pres.CALCULATED_RACE_RESULTS).agg(F.count(F.lit(1)).alias("table_rows"))
+    # Two single-row counts side by side in one row.
+    both = staged.unionByName(table, allowMissingColumns=True)
+    return both.agg(F.max("staged_rows").alias("staged_rows"),
+                    F.max("table_rows").alias("table_rows"))
 
 
 # -- table operators through the catalog -----------------------------------------
