@@ -99,3 +99,18 @@ def test_standings_touch_only_their_seasons(spark, small_dir):
         if season not in touched:
             assert after[season] == f
     assert read_processed(lake, "results").count() > 0
+
+
+def test_merge_counts_match_a_step_by_step_run(spark, odd_dir):
+    feeds = read_feeds(spark, odd_dir)
+    dates = sorted({r.file_date for r in feeds["results"].select("file_date").distinct()
+                    .collect()})
+    lake = Lakehouse(spark, fresh_folder(spark, "merge-counts-test"))
+    for d in dates[:-1]:
+        pipeline.process_batch(lake, feeds, d, "test")
+    pipeline.ingest_batch(lake, feeds, dates[-1], "test")
+    staged = pres.calculated_source(lake, dates[-1]).count()
+    pipeline.transform_batch(lake, feeds, dates[-1])
+    after = lake.read(pres.CALCULATED_RACE_RESULTS).count()
+    row = jobs.audit_merge_counts(spark, odd_dir).collect()
+    assert [(r.staged_rows, r.table_rows) for r in row] == [(staged, after)]
