@@ -1,10 +1,9 @@
 """Graph algorithms expressed as DataFrame iterations.
 
-Neither algorithm materialises the pairs of members within a group (a race or a
+No algorithm here materialises the pairs of members within a group (a race or a
 team entry), whose number grows with the square of the group's size: the
-teammate graph is kept bipartite (drivers and the team entries they belong to),
-and the head-to-head PageRank sums a race's contributions with window
-functions over finishing positions. Each iteration's result is materialised
+teammate graph links each member to one member of its group, and the head-to-head
+PageRank sums a race's contributions with window functions over finishing positions. Each iteration's result is materialised
 with ``checkpoint()``, which cuts the lineage in the session's shared
 checkpoint folder.
 """
@@ -14,52 +13,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many nodes the score table is joined by shuffle, not broadcast.
-BROADCAST_NODES = 2_000_000
+
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Components of the graph whose edges are the rows of ``links``.
+
+    Returns (node, component_id) for every node on an edge between two different
+    nodes; component_id is the smallest node reachable. Every turn moves each
+    node onto the neighbour (or itself) that is least in a hash order new to the
+    turn, and contracts the edges. At least one node of each component disappears
+    per turn, and about half of them on average, so long chains need few turns.
+    Null ends are no edges.
+    """
+    edges = (links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b")
+             .distinct().checkpoint())
+    moves = []
+    while not edges.isEmpty():
+        order = F.struct(F.xxhash64("other", F.lit(len(moves))).alias("h"), F.col("other"))
+        own = F.struct(F.xxhash64("node", F.lit(len(moves))).alias("h"), F.col("node").alias("other"))
+        ends = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).unionAll(
+            edges.select(F.col("b").alias("node"), F.col("a").alias("other")))
+        moved = (ends.groupBy("node").agg(F.min(order).alias("least"))
+                 .select("node", F.least("least", own)["other"].alias("to")).checkpoint())
+        moves.append(moved)
+        edges = (edges.join(moved.select(F.col("node").alias("a"), F.col("to").alias("to_a")), "a")
+                 .join(moved.select(F.col("node").alias("b"), F.col("to").alias("to_b")), "b")
+                 .select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).where("a <> b")
+                 .distinct().checkpoint())
+    if not moves:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component_id"))
+    found = moves.pop()
+    while moves:
+        later = found.select(F.col("node").alias("to"), F.col("to").alias("last"))
+        found = (moves.pop().join(later, "to", "left")
+                 .select("node", F.coalesce("last", "to").alias("to")))
+    found = found.checkpoint()
+    smallest = found.groupBy("to").agg(F.min("node").alias("component_id"))
+    return found.join(smallest, "to").select("node", "component_id")
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str,
-                         group: str, max_iterations: int = 100) -> DataFrame:
+                         group: str) -> DataFrame:
     """Connected components of nodes linked by shared groups.
 
     ``nodes`` lists every node (one column ``node``); ``memberships`` holds
     (node, group) pairs. Returns (node, component_id, component_size) where
     component_id is the smallest node reachable, the node itself when it shares
-    no group. Labels spread node -> group -> node as minima until no label
-    changes.
+    no group. A group of n members adds n links, each to its smallest member.
     """
     members = (memberships.where(F.col(node).isNotNull() & F.col(group).isNotNull())
-               .select(node, group).distinct().persist())
-    labels = nodes.select(node).distinct().withColumn("__label", F.col(node)).checkpoint()
-    for _ in range(max_iterations):
-        group_min = (members.join(labels, node).groupBy(group)
-                     .agg(F.min("__label").alias("__group_label")))
-        reached = (members.join(group_min, group).groupBy(node)
-                   .agg(F.min("__group_label").alias("__reached")))
-        updated = (labels.join(reached, node, "left")
-                   .select(node, F.least("__label", F.coalesce("__reached", "__label"))
-                           .alias("__next"), "__label"))
-        changed = updated.where(F.col("__next") < F.col("__label")).limit(1).count()
-        labels = updated.select(node, F.col("__next").alias("__label")).checkpoint()
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    members.unpersist()
-    sizes = labels.groupBy("__label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "__label").select(
-        node, F.col("__label").alias("component_id"), "component_size")
+               .select(F.col(node).alias("member"), F.col(group).alias("shared")))
+    first = members.groupBy("shared").agg(F.min("member").alias("first"))
+    linked = link_components(members.join(first, "shared"), "member", "first")
+    labels = (nodes.select(node).distinct()
+              .join(linked.withColumnRenamed("node", node), node, "left")
+              .select(node, F.coalesce("component_id", node).alias("component_id")).checkpoint())
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select(node, "component_id", "component_size")
 
 
 def head_to_head_pagerank(finishes: DataFrame, damping: float = 0.85,
-                          tolerance: float = 1e-11, max_iterations: int = 500) -> DataFrame:
+                          tolerance: float = 1e-11) -> DataFrame:
     """PageRank over finishing-order defeats.
 
     ``finishes`` holds (race_id, driver_id, position) rows. In every race, each
     row gives one unit of weight to every row of another driver with a better
     (smaller) position. Scores solve
     s = (1 - d)/N + d (sum_u s_u w_uv / W_u + sum_{u: W_u = 0} s_u / N)
-    and sum to 1. Returns (driver_id, score).
+    and sum to 1. Each pass shrinks the error by the damping factor, so passes go on
+    until no score changes by more than ``tolerance``. Returns (driver_id, score).
     """
     spark = finishes.sparkSession
     rows = (finishes.where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull()
@@ -87,11 +108,10 @@ def head_to_head_pagerank(finishes: DataFrame, damping: float = 0.85,
     behind_self = (Window.partitionBy("race_id", "driver_id").orderBy("position")
                    .rangeBetween(1, Window.unboundedFollowing))
     scores = nodes.select("driver_id", "__w", F.lit(1.0 / n).alias("score")).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         dangling = scores.where(F.col("__w") == 0).agg(F.sum("score")).collect()[0][0] or 0.0
         share = scores.select("driver_id", F.when(F.col("__w") > 0, F.col("score") / F.col("__w"))
                               .otherwise(0.0).alias("__x"))
-        share = F.broadcast(share) if n <= BROADCAST_NODES else share
         flows = (rows.join(share, "driver_id")
                  .select("driver_id", (F.coalesce(F.sum("__x").over(behind), F.lit(0.0))
                                        - F.coalesce(F.sum("__x").over(behind_self), F.lit(0.0)))
@@ -111,7 +131,7 @@ def head_to_head_pagerank(finishes: DataFrame, damping: float = 0.85,
 
 
 def plackett_luce_strengths(orders: DataFrame, group: str = "season", prior: float = 1.0,
-                            tolerance: float = 1e-6, max_iterations: int = 300) -> DataFrame:
+                            tolerance: float = 1e-6) -> DataFrame:
     """Latent strengths from full finishing orders, fitted separately per ``group``.
 
     ``orders`` holds (group, race_id, driver_id, place) with places 1..n per race.
@@ -136,7 +156,7 @@ def plackett_luce_strengths(orders: DataFrame, group: str = "season", prior: flo
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     up_to_here = (Window.partitionBy("race_id").orderBy("place")
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    for _ in range(max_iterations):
+    while True:
         s = strengths.select(group, "driver_id", "strength")
         staged = (rows.join(s, [group, "driver_id"])
                   .withColumn("__total", F.sum("strength").over(from_here))
