@@ -25,8 +25,10 @@ from pitwall.llm.storage import read_table
 
 #: A cut falls after one of this many byte positions on average.
 CHUNK_BYTES = 1024
-#: Bytes that a task's tables of words and chunks may hold before they start afresh.
-TABLE_BYTES = 48_000_000
+#: Bytes, roughly, that a task's table of words and that of chunks may each hold before
+#: it starts afresh.
+WORD_TABLE_BYTES = 120_000_000
+CHUNK_TABLE_BYTES = 40_000_000
 _BLANK = re.compile(rb"[ \t-\r]")
 
 
@@ -49,24 +51,23 @@ class ChunkEncoder:
     """
 
     def __init__(self, tokenizer_file: str, chunk_bytes: int = CHUNK_BYTES,
-                 table_bytes: int = TABLE_BYTES):
+                 word_table_bytes: int = WORD_TABLE_BYTES,
+                 chunk_table_bytes: int = CHUNK_TABLE_BYTES):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.chunk_bytes, self.table_bytes = chunk_bytes, table_bytes
-        self._start_tables()
-
-    def _start_tables(self) -> None:
+        self.chunk_bytes = chunk_bytes
+        self.word_table_bytes, self.chunk_table_bytes = word_table_bytes, chunk_table_bytes
         self.ids: dict[bytes, bytes] = {}
         self.decoded: dict[bytes, str] = {}
         self.chunks: dict[bytes, tuple | None] = {}
-        self.held = 0
+        self.held_words = self.held_chunks = 0
 
     def _words(self, words: list[bytes]) -> tuple[bytes, str]:
-        new = list(set(words) - self.ids.keys())
+        new = [w for w in set(words) if w not in self.ids]
         if new:
             found = self.tokenizer.encode_batch_fast([w.decode() for w in new],
                                                      add_special_tokens=False)
@@ -75,7 +76,7 @@ class ChunkEncoder:
                     ids, skip_special_tokens=False)):
                 self.ids[word] = np.array(own, "<u4").tobytes()
                 self.decoded[word] = text + " " if own else ""
-                self.held += 300 + 8 * len(word)
+                self.held_words += 400 + 4 * len(word)
         return (b"".join(map(self.ids.__getitem__, words)),
                 "".join(map(self.decoded.__getitem__, words)))
 
@@ -90,13 +91,15 @@ class ChunkEncoder:
                 words = chunk[first.start():].split()
                 tail = b"" if _BLANK.match(chunk[-1:]) else words.pop()
                 self.chunks[chunk] = (chunk[:first.start()], *self._words(words), tail)
-            self.held += 300 + 8 * len(chunk)
+            self.held_chunks += 400 + 4 * len(chunk)
         return self.chunks[chunk]
 
     def encode(self, text: bytes) -> tuple[bytes, str]:
         """Token ids and decoded text of a UTF-8 text."""
-        if self.held > self.table_bytes:
-            self._start_tables()
+        if self.held_words > self.word_table_bytes:
+            self.ids, self.decoded, self.held_words = {}, {}, 0
+        if self.held_chunks > self.chunk_table_bytes:
+            self.chunks, self.held_chunks = {}, 0
         ids, decoded, fragment, start = [], [], b"", 0
         for end in [*cut_points(text, self.chunk_bytes), len(text)]:
             chunk, start = text[start:end], end

@@ -26,7 +26,7 @@ WEIGHTS = (1, 2, 3)
 #: Running sums over a source are made per slice of this many, then over slices.
 SLICES = 4096
 #: Steps in which remaining blocks are shared out among sources.
-SHARES = 1 << 20
+SHARES = 1 << 16
 #: Multipliers of the permutations; primes, of which one at least doesn't divide a block count.
 PRIMES = (1000003, 1000033, 1000037, 1000039)
 

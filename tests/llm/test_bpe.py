@@ -40,7 +40,7 @@ def whole(text):
 
 @pytest.mark.parametrize("chunk_bytes", [2, 16, 1024])
 def test_chunks_agree_with_whole_texts(texts, chunk_bytes):
-    encoder = ChunkEncoder(word_tokenizer(), chunk_bytes, table_bytes=200_000)
+    encoder = ChunkEncoder(word_tokenizer(), chunk_bytes, 100_000, 100_000)
     for text in texts:
         ids, decoded = encoder.encode((text or "").encode())
         assert (np.frombuffer(ids, "<u4").tolist(), decoded) == whole(text)
