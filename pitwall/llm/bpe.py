@@ -1,7 +1,7 @@
 """BPE encoding and decoding with reuse of shared passages.
 
 A rolling hash over the text's bytes chooses where to cut it into chunks, so the
-same passage is cut the same way wherever it stands. A task encodes each different
+same passage is cut the same way wherever it stands. A worker encodes each different
 chunk once and reuses the token ids in every document that holds it. A cut can fall
 inside a word: the fragments on both sides of a join are put together again, over as
 many chunks as it takes to reach white space, and encoded anew. This tokenizer's
@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,20 @@ from pitwall.llm.storage import read_table
 
 #: A cut falls after one of this many byte positions on average.
 CHUNK_BYTES = 1024
-#: Bytes, roughly, that a task's table of words and that of chunks may each hold before
+#: Bytes, roughly, that a worker's table of words and that of chunks may each hold before
 #: it starts afresh.
-WORD_TABLE_BYTES = 120_000_000
+WORD_TABLE_BYTES = 220_000_000
 CHUNK_TABLE_BYTES = 40_000_000
 _BLANK = re.compile(rb"[ \t-\r]")
+#: Commas and stops that end a word; after a letter they are tokens of their own.
+_CLOSING = re.compile(rb"(?<=[a-z])([.,])(?![^ \t-\r])")
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """The words of a text in fewer variants, for which the lower-casing tokenizer gives the
+    same tokens: A-Z as a-z, and commas and stops apart. Texts that may hold a special
+    token, which does tell case, stay as they are."""
+    return (text if b"<|" in text else _CLOSING.sub(rb" \1", text.lower())).split()
 
 
 def cut_points(text: bytes, chunk_bytes: int = CHUNK_BYTES) -> list[int]:
@@ -74,9 +84,9 @@ class ChunkEncoder:
             ids = [e.ids for e in found]
             for word, own, text in zip(new, ids, self.tokenizer.decode_batch(
                     ids, skip_special_tokens=False)):
-                self.ids[word] = np.array(own, "<u4").tobytes()
+                self.ids[word] = pack(f"<{len(own)}I", *own)
                 self.decoded[word] = text + " " if own else ""
-                self.held_words += 400 + 4 * len(word)
+                self.held_words += 300 + 4 * len(word)
         return (b"".join(map(self.ids.__getitem__, words)),
                 "".join(map(self.decoded.__getitem__, words)))
 
@@ -88,9 +98,9 @@ class ChunkEncoder:
             if first is None:
                 self.chunks[chunk] = None
             else:
-                words = chunk[first.start():].split()
-                tail = b"" if _BLANK.match(chunk[-1:]) else words.pop()
-                self.chunks[chunk] = (chunk[:first.start()], *self._words(words), tail)
+                last = max(map(chunk.rfind, (b" ", b"\t", b"\n", b"\x0b", b"\x0c", b"\r")))
+                whole, tail = chunk[first.start():last], chunk[last + 1:]
+                self.chunks[chunk] = (chunk[:first.start()], *self._words(plain_words(whole)), tail)
             self.held_chunks += 400 + 4 * len(chunk)
         return self.chunks[chunk]
 
@@ -107,14 +117,29 @@ class ChunkEncoder:
             if known is None:
                 fragment += chunk
                 continue
-            join = self._words((fragment + known[0]).split())
+            join = self._words(plain_words(fragment + known[0]))
             ids += [join[0], known[1]]
             decoded += [join[1], known[2]]
             fragment = known[3]
-        join = self._words(fragment.split())
+        join = self._words(plain_words(fragment))
         return b"".join([*ids, join[0]]), "".join([*decoded, join[1]])[:-1]
 
 
+def worker_encoder(tokenizer_file: str, chunk_bytes: int) -> ChunkEncoder:
+    """The encoder that earlier tasks left in this Python worker, with its tables, or a new one.
+
+    It is kept on the tokenizers module, which lives as long as the worker does.
+    """
+    import tokenizers
+
+    encoders = vars(tokenizers).setdefault("_chunk_encoders", {})
+    key = (tokenizer_file, chunk_bytes)
+    if key not in encoders:
+        encoders.clear()
+        encoders[key] = ChunkEncoder(tokenizer_file, chunk_bytes)
+    return encoders[key]
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str,
                      chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row (doc_id, ids, decoded) per document.
@@ -127,7 +152,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str,
     doc_id = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_file, chunk_bytes)
+        encoder = worker_encoder(tokenizer_file, chunk_bytes)
 
         def out(rows: list[tuple], batch: pa.RecordBatch, end: int) -> pa.RecordBatch:
             ids, decoded = zip(*rows)
