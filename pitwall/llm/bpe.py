@@ -26,18 +26,21 @@ from pitwall.llm.storage import read_table
 
 #: A cut falls after one of this many byte positions on average.
 CHUNK_BYTES = 1024
-#: Bytes, roughly, that a worker's table of words and that of chunks may each hold before
-#: it starts afresh.
-WORD_TABLE_BYTES = 220_000_000
-CHUNK_TABLE_BYTES = 40_000_000
+#: Bytes, roughly, that a worker's table of words and that of chunks may each hold. A full
+#: table of words is put aside, and those that come up again return to the new one.
+WORD_TABLE_BYTES = 75_000_000
+CHUNK_TABLE_BYTES = 16_000_000
 _BLANK = re.compile(rb"[ \t-\r]")
-#: Commas and stops that end a word; after a letter they are tokens of their own.
-_CLOSING = re.compile(rb"(?<=[a-z])([.,])(?![^ \t-\r])")
+#: Punctuation that ends a word; after a letter it is a token, or several, of its own.
+_CLOSING = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x9f-\xb6\xb8-\xbf]))([!-&(-/:-@\[-`{-~]+)"
+                      rb"(?![^ \t-\r])")
+#: Words of lower-case Latin letters only; the tokenizer takes each as it is to its merges.
+_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 
 
 def plain_words(text: bytes) -> list[bytes]:
     """The words of a text in fewer variants, for which the lower-casing tokenizer gives the
-    same tokens: A-Z as a-z, and commas and stops apart. Texts that may hold a special
+    same tokens: A-Z as a-z, and closing punctuation apart. Texts that may hold a special
     token, which does tell case, stay as they are."""
     return (text if b"<|" in text else _CLOSING.sub(rb" \1", text.lower())).split()
 
@@ -64,29 +67,46 @@ class ChunkEncoder:
                  word_table_bytes: int = WORD_TABLE_BYTES,
                  chunk_table_bytes: int = CHUNK_TABLE_BYTES):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        # How the tokenizer writes the bytes of letters beyond ASCII.
+        self.byte_letters = {k: ByteLevel(add_prefix_space=False).pre_tokenize_str(chr(k))[0][0]
+                             for k in range(0xDF, 0x100)}
         self.chunk_bytes = chunk_bytes
         self.word_table_bytes, self.chunk_table_bytes = word_table_bytes, chunk_table_bytes
         self.ids: dict[bytes, bytes] = {}
         self.decoded: dict[bytes, str] = {}
+        self.older: tuple[dict[bytes, bytes], dict[bytes, str]] = ({}, {})
         self.chunks: dict[bytes, tuple | None] = {}
         self.held_words = self.held_chunks = 0
 
+    def _learn(self, word: bytes, ids: bytes, decoded: str) -> None:
+        self.ids[word], self.decoded[word] = ids, decoded
+        self.held_words += 300 + 4 * len(word)
+
     def _words(self, words: list[bytes]) -> tuple[bytes, str]:
-        new = [w for w in set(words) if w not in self.ids]
-        if new:
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new],
-                                                     add_special_tokens=False)
-            ids = [e.ids for e in found]
-            for word, own, text in zip(new, ids, self.tokenizer.decode_batch(
-                    ids, skip_special_tokens=False)):
-                self.ids[word] = pack(f"<{len(own)}I", *own)
-                self.decoded[word] = text + " " if own else ""
-                self.held_words += 300 + 4 * len(word)
+        other = []
+        for word in [w for w in set(words) if w not in self.ids]:
+            if word in self.older[0]:
+                self._learn(word, *(table[word] for table in self.older))
+            elif _LETTERS.fullmatch(text := word.decode()):
+                tokens = self.model.tokenize(text if text.isascii()
+                                             else text.translate(self.byte_letters))
+                self._learn(word, pack(f"<{len(tokens)}I", *[t.id for t in tokens]),
+                            " ".join([t.value for t in tokens]) + " ")
+            else:
+                other.append((word, text))
+        if other:
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(
+                [text for _, text in other], add_special_tokens=False)]
+            decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+            for (word, _), own, text in zip(other, ids, decoded):
+                self._learn(word, pack(f"<{len(own)}I", *own), text + " " if own else "")
         return (b"".join(map(self.ids.__getitem__, words)),
                 "".join(map(self.decoded.__getitem__, words)))
 
@@ -107,6 +127,7 @@ class ChunkEncoder:
     def encode(self, text: bytes) -> tuple[bytes, str]:
         """Token ids and decoded text of a UTF-8 text."""
         if self.held_words > self.word_table_bytes:
+            self.older = (self.ids, self.decoded)
             self.ids, self.decoded, self.held_words = {}, {}, 0
         if self.held_chunks > self.chunk_table_bytes:
             self.chunks, self.held_chunks = {}, 0

@@ -15,7 +15,7 @@ from pitwall.llm.bpe import ChunkEncoder, encode_documents, token_digests, word_
 # Made-up texts with white space of every kind, marks, scripts, special-token strings.
 PARTS = [" ", "  ", "\n", "\t", "\x0b", "\x0c", "\r\n", "\x1c", "\x85", " ", " ", "​",
          "word", "Wörter", "ΣΑΣ", "é", "́", "가", "ᄀ", "ᅡ", "don't", "it's", "12,345",
-         "<|endoftext|>", "<|ENDofText|>", "Word,", "A.", "b.,", ",", ".", "<|startoftext|>", "<|end", "oftext|>", "!!", "#tag", "😀", "\x00", "İ"]
+         "<|endoftext|>", "<|ENDofText|>", "Word,", "A.", "b.,", ",", ".", "<|startoftext|>", "<|end", "oftext|>", "!!", "#tag", "straße", "größe", "ÿçñ", "÷", "ø÷", "end!!", "é,&&&", "…", "x_", "'", "a'", "😀", "\x00", "İ"]
 
 
 @pytest.fixture(scope="module")
