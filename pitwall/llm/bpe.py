@@ -1,7 +1,7 @@
 """BPE encoding and decoding with reuse of shared passages.
 
 A rolling hash over the text's bytes chooses where to cut it into chunks, so the
-same passage is cut the same way wherever it stands. A worker encodes each different
+same passage is cut the same way wherever it stands. A task encodes each different
 chunk once and reuses the token ids in every document that holds it. A cut can fall
 inside a word: the fragments on both sides of a join are put together again, over as
 many chunks as it takes to reach white space, and encoded anew. This tokenizer's
@@ -26,7 +26,7 @@ from pitwall.llm.storage import read_table
 
 #: A cut falls after one of this many byte positions on average.
 CHUNK_BYTES = 1024
-#: Bytes, roughly, that a worker's table of words and that of chunks may each hold. A full
+#: Bytes, roughly, that a task's table of words and that of chunks may each hold. A full
 #: table of words is put aside, and those that come up again return to the new one.
 WORD_TABLE_BYTES = 75_000_000
 CHUNK_TABLE_BYTES = 16_000_000
@@ -146,21 +146,6 @@ class ChunkEncoder:
         return b"".join([*ids, join[0]]), "".join([*decoded, join[1]])[:-1]
 
 
-def worker_encoder(tokenizer_file: str, chunk_bytes: int) -> ChunkEncoder:
-    """The encoder that earlier tasks left in this Python worker, with its tables, or a new one.
-
-    It is kept on the tokenizers module, which lives as long as the worker does.
-    """
-    import tokenizers
-
-    encoders = vars(tokenizers).setdefault("_chunk_encoders", {})
-    key = (tokenizer_file, chunk_bytes)
-    if key not in encoders:
-        encoders.clear()
-        encoders[key] = ChunkEncoder(tokenizer_file, chunk_bytes)
-    return encoders[key]
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str,
                      chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row (doc_id, ids, decoded) per document.
@@ -173,7 +158,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str,
     doc_id = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer_file, chunk_bytes)
+        encoder = ChunkEncoder(tokenizer_file, chunk_bytes)
 
         def out(rows: list[tuple], batch: pa.RecordBatch, end: int) -> pa.RecordBatch:
             ids, decoded = zip(*rows)
