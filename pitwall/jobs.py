@@ -109,10 +109,6 @@ def _latest(feed: DataFrame) -> str:
     return batch_dates(feed)[-1]
 
 
-def _earliest(feed: DataFrame) -> str:
-    return batch_dates(feed)[0]
-
-
 # -- ingestion ---------------------------------------------------------------
 
 def _ingest_dimension(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -294,10 +290,6 @@ def top_team_trend(spark: SparkSession, store: str) -> DataFrame:
 
 # -- pipelines -------------------------------------------------------------------
 
-def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
 def ingest_batch(spark: SparkSession, store: str) -> DataFrame:
     """The latest batch ingested after every earlier one: rows read from each feed
     and rows of each processed table afterwards."""

@@ -7,8 +7,7 @@ rows of the group have a strictly smaller ordering key. So:
 
 1. count rows per distinct (group, key) with a partial aggregate, which
    collapses hot keys before any shuffle;
-2. take running totals of those counts. A small table of distinct keys (up to
-   ``SMALL_KEY_TABLE`` rows) gets one window per group. A larger one is
+2. take running totals of those counts. The table of distinct keys is
    range-partitioned by (group, key), so every task holds a bounded slice even
    when one group holds most rows; running totals are taken inside each slice
    and offset by the totals of the earlier slices of the same group (a table of
@@ -28,31 +27,23 @@ def _sort(name: str, descending: bool) -> Column:
     return c.desc_nulls_last() if descending else c.asc_nulls_last()
 
 
-# Up to this many distinct (group, key) rows, running totals are taken with one
-# window per group: no group can then exceed this bound in one task.
-SMALL_KEY_TABLE = 5_000_000
-
-
 def rows_before(counts: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]],
                 count_col: str = "__n") -> DataFrame:
     """Add ``__before``: the number of rows of the same group with a strictly
     smaller key, given one row per distinct (group, key) with its row count.
 
-    The distinct-key table is measured first; a small one is ranked with a plain
-    window, a large one by range-partitioned slices.
+    The keys are range-partitioned into slices, so a group may span tasks; each slice
+    counts its own rows and adds those of the slices before it.
     """
     group = list(group)
-    if counts.limit(SMALL_KEY_TABLE + 1).count() <= SMALL_KEY_TABLE:
-        w = (Window.partitionBy(*group).orderBy(*[_sort(c, d) for c, d in order])
-             .rowsBetween(Window.unboundedPreceding, -1))
-        return counts.select(*counts.columns,
-                             F.coalesce(F.sum(count_col).over(w), F.lit(0)).alias("__before"))
     sort = [F.col(g).asc_nulls_first() for g in group] + [_sort(c, d) for c, d in order]
     sliced = counts.repartitionByRange(*sort).withColumn("__slice", F.spark_partition_id())
     in_slice = (Window.partitionBy("__slice", *group)
                 .orderBy(*[_sort(c, d) for c, d in order])
                 .rowsBetween(Window.unboundedPreceding, -1))
-    sliced = sliced.withColumn("__local", F.coalesce(F.sum(count_col).over(in_slice), F.lit(0)))
+    # Materialised, as another run could cut the slices elsewhere.
+    sliced = sliced.withColumn("__local", F.coalesce(F.sum(count_col).over(in_slice),
+                                                     F.lit(0))).checkpoint()
     totals = sliced.groupBy("__slice", *group).agg(F.sum(count_col).alias("__slice_n"))
     earlier = Window.partitionBy(*group).orderBy("__slice").rowsBetween(
         Window.unboundedPreceding, -1)

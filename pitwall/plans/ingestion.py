@@ -130,14 +130,6 @@ def read_processed(lake: Lakehouse, name: str) -> DataFrame:
     return lake.read(PROCESSED_TABLES[name])
 
 
-def has_rows(df: DataFrame) -> bool:
-    return not df.isEmpty()
-
-
-def batch_present(feed: DataFrame, file_date: str) -> bool:
-    return has_rows(feed.where(F.col("file_date") == file_date).select("file_date"))
-
-
 # -- SQL stating the results (DuckDB, over the feed tables as views) ---------------
 
 # Rows of each feed's latest batch: the processed dimension tables after loading it.

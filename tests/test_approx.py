@@ -7,6 +7,7 @@ import math
 from pitwall import jobs
 from pitwall.plans.ingestion import (PROCESSED_LAP_TIMES_SQL, PROCESSED_RACES_SQL,
                                      PROCESSED_RESULTS_SQL)
+from pitwall.plans.laps import sample_laps
 from tests.conftest import duck_over
 
 
@@ -76,3 +77,12 @@ def test_sample_is_stratified_reproducible_and_drawn_from_input(spark, odd_dir):
     kept = Counter(r[0] for r in first)
     for season, n in per_season.items():
         assert abs(kept[season] - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    laps = spark.range(4000).selectExpr("id % 50 AS race_id", "id % 7 AS driver_id",
+                                        "cast(id % 11 AS int) AS lap", "cast(null AS int) AS milliseconds")
+    races = spark.range(50).selectExpr("id AS race_id", "2000 AS race_year")
+    first, second = (sorted(map(tuple, sample_laps(laps.repartition(n), races, 0.1, 7).collect()))
+                     for n in (3, 11))
+    assert first == second and 300 < len(first) < 500
