@@ -28,8 +28,8 @@ from pitwall.llm.storage import read_table
 CHUNK_BYTES = 1024
 #: Bytes, roughly, that a task's table of words and that of chunks may each hold. A full
 #: table of words is put aside, and those that come up again return to the new one.
-WORD_TABLE_BYTES = 75_000_000
-CHUNK_TABLE_BYTES = 16_000_000
+WORD_TABLE_BYTES = 36_000_000
+CHUNK_TABLE_BYTES = 8_000_000
 _BLANK = re.compile(rb"[ \t-\r]")
 #: Punctuation that ends a word; after a letter it is a token, or several, of its own.
 _CLOSING = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x9f-\xb6\xb8-\xbf]))([!-&(-/:-@\[-`{-~]+)"

@@ -150,9 +150,12 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> t
     @F.arrow_udf(T.ArrayType(T.StringType()))
     def terms(texts: pa.Array) -> pa.Array:
         """Different words, and different beginnings marked with a hyphen."""
-        found = (set(words_of(t or "")) for t in texts.to_pylist())
-        return pa.array([[*w, *{x[:STEM_LETTERS] + "-" for x in w}] for w in found],
-                        pa.list_(pa.string()))
+        parts = []
+        for k in range(0, len(texts), 200):  # a few texts' words at a time as Python objects
+            found = (set(words_of(t or "")) for t in texts.slice(k, 200).to_pylist())
+            parts.append(pa.array([[*w, *{x[:STEM_LETTERS] + "-" for x in w}] for w in found],
+                                  pa.list_(pa.string())))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.string()))
 
     counts = (sample.select("toxic", F.explode(terms("text")).alias("term")).groupBy("term")
               .agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")))
