@@ -174,6 +174,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str,
                 if size > 4_000_000 or k == batch.num_rows - 1:
                     yield out(rows, batch, k + 1)
                     rows, size = [], 0
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return docs.select("doc_id", "text").mapInArrow(
         encode, f"doc_id {doc_id}, ids binary, decoded string")
