@@ -11,6 +11,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """From now on the session hands texts to Python a few megabytes at a time. By default
+    a task's whole partition can be one batch, which then stands in the memory of the
+    executor and of its Python worker at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame under the session's shared folder and read it back, so that
     later steps reuse the rows, whichever executors are lost."""
