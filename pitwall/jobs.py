@@ -25,7 +25,7 @@ from pitwall.plans.ingestion import (PROCESSED_LAP_TIMES_SQL, PROCESSED_PIT_STOP
                                      PROCESSED_QUALIFYING_SQL, PROCESSED_RESULTS_SQL,
                                      PROCESSED_TABLES, dedup_results as dedup_all,
                                      load_feed_batch, read_processed)
-from pitwall.session import fresh_folder
+from pitwall.session import files_state, fresh_folder
 from pitwall.sources.feeds import FEEDS, batch_dates, batch_rows, read_feed, read_feeds
 
 DATA_SOURCE = "racing-feed"
@@ -35,7 +35,9 @@ SCHEDULE_START = datetime(2021, 3, 14, 22, 0, tzinfo=timezone.utc)
 SCHEDULE_END = datetime(2021, 4, 25, 22, 0, tzinfo=timezone.utc)
 SCHEDULE_INTERVAL = timedelta(hours=168)
 
-_built: dict[tuple, Lakehouse] = {}
+# Builds by session, store and plan, each with the state of the feeds' files it was made from.
+_built: dict[tuple, tuple[list, Lakehouse]] = {}
+_building: dict[tuple, threading.Lock] = {}
 _lock = threading.Lock()
 
 
@@ -69,26 +71,37 @@ def _run_plan(lake: Lakehouse, feeds: dict[str, DataFrame], plan: str) -> None:
         for d in dates:
             run = pipeline.ingest_batch(lake, feeds, d, DATA_SOURCE,
                                         names=("races", "constructors", "drivers", "results"))
-            if run.loaded:
+            if run.ok:
                 try:
                     pres.transform_calculated(lake, d)
                 except merges.DuplicateSourceKeyError:
                     pass
+    elif plan == "presentation":
+        # The presentation tables don't depend on the other facts, nor on their rejection.
+        for d in dates:
+            run = pipeline.ingest_batch(lake, feeds, d, DATA_SOURCE, names=(
+                "circuits", "races", "constructors", "drivers", "results"))
+            if run.ok:
+                pipeline.transform_batch(lake, feeds, d)
     else:
         pipeline.process_batches(lake, feeds, dates, DATA_SOURCE)
 
 
-def loaded_lakehouse(spark: SparkSession, store: str, table: str = "presentation") -> Lakehouse:
+def loaded_lakehouse(spark: SparkSession, store: str, table: str = "all") -> Lakehouse:
     """A lakehouse holding ``table`` as it is after processing every batch of the
-    store, oldest first (built once per session, store and plan)."""
-    plan = _PLAN_OF.get(table, "presentation")
+    store, oldest first; ``table`` "all" stands for every table. A build is shared
+    within a session until the store's files change."""
+    plan = _PLAN_OF.get(table, "all")
     key = (spark.sparkContext.applicationId, store.rstrip("/"), plan)
     with _lock:
-        if key not in _built:
-            lake = new_lakehouse(spark, f"lakehouse-{plan.replace('_', '-')}")
+        building = _building.setdefault(key, threading.Lock())
+    with building:
+        state = [files_state(spark, f"{store.rstrip('/')}/{name}.parquet") for name in FEEDS]
+        if key not in _built or _built[key][0] != state:
+            lake = new_lakehouse(spark, f"lakehouse-{plan}")
             _run_plan(lake, read_feeds(spark, store), plan)
-            _built[key] = lake
-        return _built[key]
+            _built[key] = (state, lake)
+        return _built[key][1]
 
 
 def forget_builds() -> None:
@@ -167,9 +180,9 @@ def dedup_results(spark: SparkSession, store: str) -> DataFrame:
 
 # -- generic table operators on the results feed --------------------------------
 
-def _raw_results_table(partition: str | None = "raceId") -> TableSpec:
+def _raw_results_table() -> TableSpec:
     return TableSpec("results_by_race", "scratch", FEEDS["results"].stored_schema,
-                     partition=partition)
+                     partition="raceId")
 
 
 def _first_and_last(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
@@ -180,9 +193,8 @@ def _first_and_last(spark: SparkSession, store: str) -> tuple[DataFrame, DataFra
     return first, last
 
 
-def _results_by_race_block(schema: T.StructType) -> TableSpec:
-    """The results feed stored in range blocks of raceId (a pure function of the
-    key, so a merge only ever needs the blocks holding source rows)."""
+def _results_by_block(schema: T.StructType) -> TableSpec:
+    """The results feed stored in range blocks of raceId."""
     return TableSpec("results_by_race", "scratch", schema, partition="race_block",
                      derive=id_block("raceId"))
 
@@ -190,7 +202,7 @@ def _results_by_race_block(schema: T.StructType) -> TableSpec:
 def upsert_all_columns(spark: SparkSession, store: str) -> DataFrame:
     first, last = _first_and_last(spark, store)
     lake = new_lakehouse(spark, "upsert")
-    spec = _results_by_race_block(FEEDS["results"].stored_schema)
+    spec = _results_by_block(FEEDS["results"].stored_schema)
     lake.overwrite_partitions(spec, first.distinct())
     merges.upsert(lake, spec, last.distinct(), ["resultId", "raceId"])
     return lake.read(spec)
@@ -200,7 +212,7 @@ def upsert_selected_columns(spark: SparkSession, store: str) -> DataFrame:
     first, last = _first_and_last(spark, store)
     schema = T.StructType(FEEDS["results"].stored_schema.fields
                           + [T.StructField("updated_date", T.TimestampType())])
-    spec = _results_by_race_block(schema)
+    spec = _results_by_block(schema)
     lake = new_lakehouse(spark, "merge")
     lake.overwrite_partitions(
         spec, first.distinct().withColumn("updated_date", F.lit(None).cast("timestamp")))
@@ -295,7 +307,7 @@ def ingest_batch(spark: SparkSession, store: str) -> DataFrame:
     and rows of each processed table afterwards."""
     feeds = read_feeds(spark, store)
     target = batch_dates(*feeds.values())[-1]
-    lake = loaded_lakehouse(spark, store, "presentation")
+    lake = loaded_lakehouse(spark, store)
     read = None
     for name, feed in feeds.items():
         part = (feed.where(F.col("file_date") == target).agg(F.count(F.lit(1)).alias("rows_read"))
@@ -309,14 +321,14 @@ def ingest_batch(spark: SparkSession, store: str) -> DataFrame:
 def transform_batch(spark: SparkSession, store: str) -> DataFrame:
     """Presentation tables after the latest batch was transformed (every earlier
     batch processed first, oldest first)."""
-    lake = loaded_lakehouse(spark, store, "presentation")
+    lake = loaded_lakehouse(spark, store, "race_results")
     return pipeline.count_rows(lake, list(pres.PRESENTATION_TABLES.values()))
 
 
 def process_batch(spark: SparkSession, store: str) -> DataFrame:
     """All twelve tables after the latest batch was processed end to end (every
     earlier batch processed first, oldest first)."""
-    return pipeline.table_counts(loaded_lakehouse(spark, store, "presentation"))
+    return pipeline.table_counts(loaded_lakehouse(spark, store))
 
 
 def weekly_backfill(spark: SparkSession, store: str) -> DataFrame:

@@ -6,7 +6,7 @@ partition overwrite:
 1. Reject the source when two of its rows match one stored row.
 2. If the table is missing, the source is written as a new partitioned table.
 3. Only the stored partitions holding source rows are read (the partition
-   column is the key or a pure function of it, so no match can live elsewhere).
+   column is part of the key or a pure function of it, so no match can live elsewhere).
 4. Matched stored rows take the source's values; unmatched stored rows stay;
    unmatched source rows are inserted. Keys compare with ``=``, so a null key
    never matches and is always inserted.
@@ -26,10 +26,6 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.tables import Lakehouse, TableSpec
 
-# Above this many touched partitions the target is restricted with a semi-join
-# instead of a literal partition filter.
-MAX_LITERAL_PARTITIONS = 10_000
-
 
 class DuplicateSourceKeyError(RuntimeError):
     """Two source rows match one stored row; the merge changes nothing."""
@@ -132,20 +128,14 @@ def merge_selected_columns(target: DataFrame, source: DataFrame, key: Sequence[s
     return updated.unionByName(inserted.select(ins_cols))
 
 
-def touched_partitions(lake: Lakehouse, spec: TableSpec, stored_source: DataFrame,
-                       stored_target: DataFrame) -> DataFrame:
+def touched_partitions(spec: TableSpec, stored_source: DataFrame, stored_target: DataFrame) -> DataFrame:
     """The stored rows living in partitions that the source touches.
 
     The touched partition values (one per partition, bounded by the layout) are
     turned into a literal filter, so the scan lists only those folders.
     """
     p = spec.partition
-    values = [r[0] for r in stored_source.select(p).distinct().limit(MAX_LITERAL_PARTITIONS + 1)
-              .collect()]
-    if len(values) > MAX_LITERAL_PARTITIONS:
-        parts = stored_source.select(F.col(p).alias("__p")).distinct()
-        return stored_target.join(parts, stored_target[p].eqNullSafe(parts["__p"]),
-                                  "left_semi")
+    values = [r[0] for r in stored_source.select(p).distinct().collect()]
     non_null = [v for v in values if v is not None]
     cond = F.col(p).isin(non_null) if non_null else F.lit(False)
     if any(v is None for v in values):
@@ -158,18 +148,21 @@ def upsert(lake: Lakehouse, spec: TableSpec, source: DataFrame, key: Sequence[st
 
     Raises ``DuplicateSourceKeyError`` before writing anything when two source
     rows match one stored row. The staged source is computed once and reused by
-    the partition lookup, the check and the write.
+    the partition lookup, the check and the write. A named load that is repeated
+    merges nothing twice.
     """
+    if lake.repeat_merge(spec):
+        return
     stored_source = lake.to_stored(spec, source)
     if not lake.exists(spec):
-        lake.write_stored_partitions(spec, stored_source)
+        lake.write_merged(spec, stored_source)
         return
     stored_source = stored_source.persist()
     try:
-        target = touched_partitions(lake, spec, stored_source, lake.read_stored(spec))
+        target = touched_partitions(spec, stored_source, lake.read_stored(spec))
         check_unambiguous(target, stored_source, key)
         merged = merge_all_columns(target, stored_source, key)
-        lake.write_stored_partitions(spec, merged)
+        lake.write_merged(spec, merged)
     finally:
         stored_source.unpersist()
 
@@ -180,6 +173,8 @@ def merge_update(lake: Lakehouse, spec: TableSpec, source: DataFrame, key: Seque
     """Merge ``source`` into a partitioned table, updating only ``update`` columns
     of matched rows; see ``merge_selected_columns``. Stamp columns the source
     lacks are added empty."""
+    if lake.repeat_merge(spec):
+        return
     for field in spec.schema.fields:
         if field.name not in source.columns and field.name in (updated_col, created_col):
             source = source.withColumn(field.name, F.lit(None).cast(field.dataType))
@@ -188,14 +183,14 @@ def merge_update(lake: Lakehouse, spec: TableSpec, source: DataFrame, key: Seque
         ins = stored_source.withColumn(updated_col, F.lit(None).cast("timestamp"))
         if created_col:
             ins = ins.withColumn(created_col, lake.now())
-        lake.write_stored_partitions(spec, ins.select(stored_source.columns))
+        lake.write_merged(spec, ins.select(stored_source.columns))
         return
     stored_source = stored_source.persist()
     try:
-        target = touched_partitions(lake, spec, stored_source, lake.read_stored(spec))
+        target = touched_partitions(spec, stored_source, lake.read_stored(spec))
         check_unambiguous(target, stored_source, key)
         merged = merge_selected_columns(target, stored_source, key, update, lake.now(),
                                         updated_col=updated_col, created_col=created_col)
-        lake.write_stored_partitions(spec, merged)
+        lake.write_merged(spec, merged)
     finally:
         stored_source.unpersist()

@@ -1,20 +1,26 @@
 """Stored tables: layout, typed reads and the three write modes.
 
 Tables are Parquet folders under a lakehouse root, one folder per layer and
-table. Each table has a fixed schema and an optional partition column, either a
-data column (``race_year``) or a derived one (``race_block``, a range bucket of
-``race_id``) that is hidden from readers. Writes are path writes, so per-write
-options such as the partition overwrite mode are honoured.
+table. Each table has a fixed schema and may be partitioned by one of its columns or
+by a derived one (``race_block``, a range of ``race_id``) that readers don't see.
+Writes are path writes, so per-write options such as the partition overwrite mode
+are honoured.
 
 Write modes:
 - ``replace``: the whole table is rewritten (static overwrite).
 - ``overwrite_partitions``: only the partitions present in the input are
   replaced; the others keep their files (dynamic overwrite).
 - ``append``.
+
+A merge reads the table that it rewrites, so repeating it after a failure could merge
+twice. A lakehouse that writes as a named load (``for_load``) first stages the merged
+rows. Repeating that load puts the staged rows in place again and merges nothing.
 """
 
 from __future__ import annotations
 
+import copy
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -23,14 +29,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.session import path_exists
+from pitwall.session import matching_paths, path_exists
 
 PROCESSED = "processed"
 PRESENTATION = "presentation"
 RAW = "raw"
 LAYERS = (RAW, PROCESSED, PRESENTATION)
 
-RACE_BLOCK = "race_block"
+#: Consecutive ids that share a partition of a table laid out by ``id_block``.
+BLOCK_IDS = 64
 
 
 @dataclass(frozen=True)
@@ -43,26 +50,21 @@ class TableSpec:
     partition: str | None = None
     # Expression of a derived, hidden partition column; None when the partition
     # column is one of the data columns.
-    derive: Callable[["Lakehouse"], Column] | None = None
+    derive: Callable[[], Column] | None = None
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
     def stored_schema(self) -> T.StructType:
-        fields = list(self.schema.fields)
-        if self.partition and self.derive is not None:
-            fields.append(T.StructField(self.partition, T.LongType(), True))
-        return T.StructType(fields)
+        hidden = [T.StructField(self.partition, T.LongType())] if self.derive else []
+        return T.StructType(self.schema.fields + hidden)
 
 
-def id_block(column: str) -> Callable[["Lakehouse"], Column]:
-    """Range bucket of an id column (``lake.race_block_width`` consecutive ids per
-    bucket): new ids land in the newest buckets, so a batch rewrites few
-    partitions, while the number of folders stays bounded."""
-    def derive(lake: "Lakehouse") -> Column:
-        return F.floor(F.col(column) / F.lit(lake.race_block_width)).cast("long")
-    return derive
+def id_block(column: str) -> Callable[[], Column]:
+    """Range block of an id column: new ids land in the newest blocks, so a batch
+    rewrites few partitions."""
+    return lambda: F.floor(F.col(column) / BLOCK_IDS).cast("long")
 
 
 race_block = id_block("race_id")
@@ -71,18 +73,24 @@ race_block = id_block("race_id")
 class Lakehouse:
     """A root folder holding the raw, processed and presentation layers.
 
-    ``race_block_width`` sets how many consecutive race ids share one partition
-    of the race-keyed tables. ``loaded_at`` pins the audit timestamps (load time)
-    for reproducible runs; by default each write stamps its own current time.
+    ``loaded_at`` pins the audit timestamps (load time) for reproducible runs; by
+    default each write stamps its own current time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, race_block_width: int = 64,
-                 loaded_at: datetime | None = None, generation: int = 0):
+    def __init__(self, spark: SparkSession, root: str, loaded_at: datetime | None = None,
+                 generation: int = 0):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.race_block_width = race_block_width
         self.loaded_at = loaded_at
         self.generation = generation
+        self.load: str | None = None
+
+    def for_load(self, name: str) -> "Lakehouse":
+        """The same lakehouse, writing as the load of this name (a file name). A load
+        may merge into each table once."""
+        named = copy.copy(self)
+        named.load = name
+        return named
 
     def location(self, spec: TableSpec) -> str:
         if spec.layer == RAW:
@@ -95,8 +103,7 @@ class Lakehouse:
         Earlier generations are left in place on storage; only the raw layer is
         shared between generations.
         """
-        return Lakehouse(self.spark, self.root, self.race_block_width, self.loaded_at,
-                         self.generation + 1)
+        return Lakehouse(self.spark, self.root, self.loaded_at, self.generation + 1)
 
     def exists(self, spec: TableSpec) -> bool:
         return path_exists(self.spark, self.location(spec))
@@ -111,12 +118,12 @@ class Lakehouse:
 
     def read_stored(self, spec: TableSpec) -> DataFrame:
         """The table with its hidden partition column, if any."""
-        df = self.spark.read.schema(spec.stored_schema()).parquet(self.location(spec))
-        return df.select([f.name for f in spec.stored_schema().fields])
+        schema = spec.stored_schema()
+        return self.spark.read.schema(schema).parquet(self.location(spec)).select(schema.names)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's data columns in their declared order (partition column restored
-        to its place, hidden partition column dropped); empty when it does not exist."""
+        to its place); empty when it does not exist."""
         if not self.exists(spec):
             return self.spark.createDataFrame([], spec.schema)
         return self.read_stored(spec).select(spec.columns)
@@ -125,11 +132,9 @@ class Lakehouse:
 
     def to_stored(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         """Cast a frame to the table's schema and add the derived partition column."""
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
-        out = df.select(cols)
-        if spec.partition and spec.derive is not None:
-            out = out.withColumn(spec.partition, spec.derive(self))
-        return out
+        out = df.select([F.col(f.name).cast(f.dataType).alias(f.name)
+                         for f in spec.schema.fields])
+        return out.withColumn(spec.partition, spec.derive()) if spec.derive else out
 
     def _writer(self, spec: TableSpec, stored: DataFrame, mode: str, overwrite_mode: str):
         if spec.partition:
@@ -150,6 +155,27 @@ class Lakehouse:
         """Replace the partitions present in an already stored-shaped frame."""
         self._writer(spec, stored, "overwrite", "dynamic").parquet(self.location(spec))
 
+    def write_merged(self, spec: TableSpec, merged: DataFrame) -> None:
+        """Replace the partitions of a merge's result; a named load stages it first."""
+        if self.load is not None:
+            path = f"{self._staging(spec)}/{uuid.uuid4().hex}"
+            merged.write.parquet(path)
+            merged = self.spark.read.schema(spec.stored_schema()).parquet(path)
+        self.write_stored_partitions(spec, merged)
+
+    def repeat_merge(self, spec: TableSpec) -> bool:
+        """Put in place again what this named load has staged for a table, if anything."""
+        if self.load is None:
+            return False
+        finished = matching_paths(self.spark, f"{self._staging(spec)}/*/_SUCCESS")
+        if finished:
+            self.write_stored_partitions(spec, self.spark.read.schema(spec.stored_schema()).parquet(
+                finished[0].rsplit("/", 1)[0]))
+        return bool(finished)
+
+    def _staging(self, spec: TableSpec) -> str:
+        return f"{self.root}/g{self.generation}/loads/{self.load}/{spec.layer}/{spec.name}"
+
     def overwrite_partitions(self, spec: TableSpec, df: DataFrame) -> None:
         """Replace only the partitions present in ``df``; create the table if missing.
 

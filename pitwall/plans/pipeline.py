@@ -136,7 +136,7 @@ def process_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str,
                   data_source: str) -> BatchRun:
     """Ingest one batch, then transform it only if ingestion succeeded."""
     run = ingest_batch(lake, feeds, file_date, data_source)
-    if run.loaded:
+    if run.ok:
         t = transform_batch(lake, feeds, file_date)
         run.failed.update(t.failed)
     return run
@@ -179,7 +179,8 @@ def weekly_backfill(lake: Lakehouse, feeds: dict[str, DataFrame], start: datetim
     """Apply one batch per window, oldest first, skipping windows without a batch.
 
     Each finished window is appended to a progress log in the lakehouse; a rerun
-    skips the windows already logged. Returns the log.
+    skips the windows already logged. A window that failed before its log entry is
+    repeated as the same named load, so none of its merges applies twice. Returns the log.
     """
     spark = lake.spark
     done = set()
@@ -188,7 +189,7 @@ def weekly_backfill(lake: Lakehouse, feeds: dict[str, DataFrame], start: datetim
     for label in weekly_windows(start, end, interval):
         if label in done:
             continue
-        run = process_batch(lake, feeds, label, data_source)
+        run = process_batch(lake.for_load(f"backfill-{label}"), feeds, label, data_source)
         counts = {r.table_name: r.table_rows for r in count_rows(
             lake, [PROCESSED_TABLES["results"], pres.RACE_RESULTS,
                    pres.CALCULATED_RACE_RESULTS]).collect()}

@@ -68,3 +68,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a glob pattern."""
+    return [path for path, _, _ in _statuses(spark, pattern)]
+
+
+def files_state(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """(path, bytes, time of change) of all files that match a glob pattern or lie in a
+    folder that does; it differs once a file is added, replaced or removed."""
+    return sorted(_statuses(spark, pattern) + _statuses(spark, f"{pattern}/*"))
+
+
+def _statuses(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [(s.getPath().toString(), s.getLen(), s.getModificationTime())
+            for s in fs.globStatus(path) or []]

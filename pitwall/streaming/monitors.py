@@ -42,7 +42,7 @@ def stream_live_standings(lake: Lakehouse, landing: str, checkpoint: str,
     """
     races = read_processed(lake, "races").select("race_id", "race_year")
 
-    def apply(rows: DataFrame, d: str) -> None:
+    def apply(lake: Lakehouse, rows: DataFrame, d: str) -> None:
         load_fact(lake, rows, "results", d, data_source)
         touched = (rows.select(F.col("raceId").alias("race_id")).distinct()
                    .join(races, "race_id").select(F.col("race_year").alias("__season"))
@@ -96,7 +96,9 @@ LATE_ROWS = TableSpec(
                   T.StructField("race_id", T.LongType()),
                   T.StructField("file_date", T.StringType()),
                   T.StructField("first_file_date", T.StringType()),
-                  T.StructField("late_rows", T.LongType())]))
+                  T.StructField("late_rows", T.LongType()),
+                  T.StructField("load", T.StringType())]),
+    partition="load")
 
 FACT_STREAMS = ("results", "pit_stops", "lap_times", "qualifying")
 
@@ -111,20 +113,21 @@ def stream_late_arrivals(lake: Lakehouse, landing: str, checkpoint: str) -> None
         union = s if union is None else union.unionByName(s)
     union = union.where(F.col("race_id").isNotNull())
 
-    def apply(rows: DataFrame, d: str) -> None:
+    def apply(lake: Lakehouse, rows: DataFrame, d: str) -> None:
         counts = (rows.groupBy("feed", "race_id", "file_date")
                   .agg(F.count(F.lit(1)).alias("late_rows")).persist())
         seen = lake.read(FIRST_BATCH)
         if lake.exists(FIRST_BATCH):
             # Only the state of the race blocks this batch holds is read.
-            seen = touched_partitions(lake, FIRST_BATCH, lake.to_stored(
-                FIRST_BATCH, counts.select("race_id", F.lit(None).cast("string")
-                                           .alias("first_file_date"))),
-                lake.read_stored(FIRST_BATCH)).select(*FIRST_BATCH.columns)
+            blocks = counts.select(race_block().alias(FIRST_BATCH.partition))
+            seen = touched_partitions(FIRST_BATCH, blocks, lake.read_stored(FIRST_BATCH)) \
+                .select(FIRST_BATCH.columns)
         known = counts.join(seen, "race_id", "left")
         late = known.where(F.col("first_file_date").isNotNull()
                            & (F.col("file_date") > F.col("first_file_date")))
-        lake.append(LATE_ROWS, late.select(LATE_ROWS.columns))
+        # A repeated load replaces its own rows. Races it has already noted as new carry
+        # its own date, so they don't count as late.
+        lake.overwrite_partitions(LATE_ROWS, late.withColumn("load", F.lit(lake.load)))
         new = (known.where(F.col("first_file_date").isNull()).select("race_id").distinct()
                .withColumn("first_file_date", F.lit(d)))
         upsert(lake, FIRST_BATCH, new, ["race_id"])

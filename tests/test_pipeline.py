@@ -114,3 +114,58 @@ def test_merge_counts_match_a_step_by_step_run(spark, odd_dir):
     after = lake.read(pres.CALCULATED_RACE_RESULTS).count()
     row = jobs.audit_merge_counts(spark, odd_dir).collect()
     assert [(r.staged_rows, r.table_rows) for r in row] == [(staged, after)]
+
+
+def test_no_transform_after_a_failed_ingest(spark, odd_dir):
+    feeds = read_feeds(spark, odd_dir)
+    lake = Lakehouse(spark, fresh_folder(spark, "failed-ingest-test"))
+    pipeline.process_batch(lake, feeds, "2021-03-21", "test")
+    before = {s.name: lake.read(s).collect() for s in pres.PRESENTATION_TABLES.values()}
+    pipeline.ingest_batch(lake, feeds, "2021-04-18", "test")
+    run = pipeline.process_batch(lake, feeds, "2021-04-25", "test")
+    assert "lap_times" in run.failed
+    for spec in pres.PRESENTATION_TABLES.values():
+        assert_same_rows(lake.read(spec).collect(), before[spec.name])
+
+
+def test_backfill_window_that_failed_before_its_log_entry_is_not_applied_twice(
+        spark, small_dir, monkeypatch):
+    feeds = read_feeds(spark, small_dir)
+    real, failed = Lakehouse.append, []
+
+    def append(lake, spec, rows):
+        if spec is pipeline.BACKFILL_LOG and not failed:
+            failed.append(True)
+            raise RuntimeError("stopped before the log entry")
+        real(lake, spec, rows)
+
+    monkeypatch.setattr(Lakehouse, "append", append)
+    counts = []
+    for stop in (True, False):
+        lake = Lakehouse(spark, fresh_folder(spark, "backfill-test"))
+        if stop:
+            with pytest.raises(RuntimeError):
+                pipeline.weekly_backfill(lake, feeds, START, START + WEEK, WEEK, "test")
+        pipeline.weekly_backfill(lake, feeds, START, START + WEEK, WEEK, "test")
+        counts.append({r.table_name: r.table_rows for r in pipeline.table_counts(lake).collect()})
+    assert failed and counts[0] == counts[1]
+
+
+def test_new_batches_show_in_a_running_session(spark, odd_dir, tmp_path):
+    store = tmp_path / "store"
+    store.mkdir()
+    rows = spark.read.parquet(f"{odd_dir}/results.parquet")
+    first = rows.where(F.col("file_date") == "2021-03-21")
+    first.write.parquet(str(store / "results.parquet"))
+
+    def total():
+        return jobs.audit_rows_per_race(spark, str(store)).agg(F.sum("row_count")).first()[0]
+
+    for name in ("circuits", "races", "constructors", "drivers", "pit_stops", "lap_times",
+                 "qualifying"):
+        (store / f"{name}.parquet").symlink_to(f"{odd_dir}/{name}.parquet")
+    before = total()
+    (first.limit(1).withColumn("resultId", F.lit(-5).cast("long"))
+     .withColumn("file_date", F.lit("2021-05-02")).write.mode("append")
+     .parquet(str(store / "results.parquet")))
+    assert total() == before + 1
