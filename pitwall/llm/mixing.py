@@ -1,10 +1,10 @@
 """Mixing sources to target weights.
 
 Every source gets a target number of words from its weight. Its documents are packed
-end to end, in hash order, into blocks of equal length. The mix is dealt out in
-shards; each shard takes the whole part of every source's expected number of blocks
-and draws the remaining ones from a multinomial distribution, so that totals stay
-near their targets. The n-th slot of a source maps through a pseudorandom permutation
+end to end, in hash order, into blocks of equal length. The number of blocks of each
+source is set for the whole mix, so that small sources meet their targets too. The mix
+is dealt out in shards; every shard takes an equal whole number of a source's blocks, and
+a multinomial draw decides which shards take the remaining ones. The n-th slot of a source maps through a pseudorandom permutation
 of its block numbers, and the blocks are joined by number. All of it is hash based: a
 second run gives the same mix.
 """
@@ -25,8 +25,6 @@ MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 #: Running sums over a source are made per slice of this many, then over slices.
 SLICES = 4096
-#: Steps in which remaining blocks are shared out among sources.
-SHARES = 1 << 16
 #: Multipliers of the permutations; primes, of which one at least doesn't divide a block count.
 PRIMES = (1000003, 1000033, 1000037, 1000039)
 
@@ -90,38 +88,30 @@ def pack(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 def draw_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix as rows (shard, slot, source_key, block): which block of which source
-    fills each place."""
-    spark = targets.sparkSession
+    fills each place. A source fills as many places as its target has blocks of its mean
+    length, and one at least."""
     total = targets.agg(F.sum("target")).first()[0] or 0
     shards = max(1, math.ceil(total / block_words / SHARD_BLOCKS))
-    shares = (targets.where("source_size > 0")
-              .withColumn("expected", F.col("target") / (block_words * shards))
-              .withColumn("whole", F.floor("expected")).withColumn("part", F.expr("expected - whole")))
-    left = shares.agg(F.round(F.sum("part"))).first()[0] or 0
-    so_far = Window.orderBy("source_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    upper = F.floor(SHARES * F.sum("part").over(so_far)
-                    / F.sum("part").over(Window.partitionBy(F.lit(0))))
-    steps = (shares.where("part > 0").withColumn("upper", upper)
-             .withColumn("lower", F.lag("upper", 1, 0).over(Window.orderBy("source_key")))
-             .where("upper > lower")
-             .select("source_key", F.explode(F.expr("sequence(lower, upper - 1)")).alias("step")))
-    draws = spark.range(shards * int(left)).select(
-        F.expr(f"id div {max(1, int(left))}").alias("shard"),
-        F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(SHARES)).alias("step"))
-    drawn = draws.join(steps, "step").groupBy("source_key", "shard").agg(
-        F.count(F.lit(1)).alias("taken"))
+    blocks = F.ceil(F.col("source_size") / block_words)
+    places = F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long")
+    shares = (targets.where("source_size > 0").withColumn("blocks", blocks)
+              .withColumn("places", F.greatest(places, F.lit(1)))
+              .withColumn("whole", F.expr(f"places div {shards}"))
+              .withColumn("left", F.expr(f"places % {shards}")))
     base = shares.where("whole > 0").select(
         "source_key", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
         .alias("shard"), F.col("whole").alias("taken"))
+    drawn = (shares.where("left > 0")
+             .select("source_key", F.explode(F.expr("sequence(1, left)")).alias("draw"))
+             .select("source_key", F.pmod(F.xxhash64("source_key", "draw", F.lit(seed)), F.lit(shards))
+                     .alias("shard"), F.lit(1).cast("long").alias("taken")))
     counts = base.unionByName(drawn).groupBy("source_key", "shard").agg(F.sum("taken").alias("taken"))
     counts = with_start(counts, F.expr(f"shard div {SLICES}"), ["shard"], "taken")
-    blocks = F.ceil(F.col("source_size") / block_words)
     prime = F.filter(F.array(*map(F.lit, PRIMES)), lambda p: F.col("blocks") % p != 0)[0]
-    return (counts.join(shares.select("source_key", blocks.alias("blocks")), "source_key")
+    return (counts.join(shares.select("source_key", "blocks"), "source_key")
             .withColumn("prime", prime)
             .select("source_key", "shard", "blocks", "prime",
                     F.explode(F.expr("sequence(start, start + taken - 1)")).alias("slot"))
-            .where(F.col("slot") < MAX_REPEATS * F.col("blocks"))
             .select("shard", "slot", "source_key",
                     ((F.col("slot") % F.col("blocks") + seed) * F.col("prime") % F.col("blocks"))
                     .alias("block")))
