@@ -137,3 +137,18 @@ def test_plackett_luce_against_brute_force(spark):
     expected = brute_plackett_luce(races)
     for d, v in expected.items():
         assert got[d] == pytest.approx(v, rel=1e-5)
+
+
+def test_strengths_count_unclassified_cars(spark):
+    from pitwall.plans.careers import race_strength_model
+
+    results = spark.createDataFrame(
+        [(1, 1, 10, 1, 1), (2, 1, 20, 2, 2), (3, 1, 30, None, 3), (4, 1, 40, None, 4),
+         (5, 2, 20, 1, 1), (6, 2, 10, 2, 2), (7, 2, 40, None, None), (8, 2, 30, None, 3)],
+        "result_id int, race_id int, driver_id int, position int, position_order int")
+    races = spark.createDataFrame([(1, 2020), (2, 2020)], "race_id int, race_year int")
+    got = {r.driver_id: r for r in race_strength_model(results, races).collect()}
+    expected = brute_plackett_luce([[10, 20, 30, 40], [20, 10, 30, 40]])
+    assert {d: r.races for d, r in got.items()} == dict.fromkeys(expected, 2)
+    for d, v in expected.items():
+        assert got[d].strength == pytest.approx(v, rel=1e-4)
