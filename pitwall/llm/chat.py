@@ -5,11 +5,17 @@ markers. A hidden Markov model reads a transcript line by line. Its states say w
 and whether the line begins a turn; what it sees is the kind of marker and the form of the
 line. The most likely states, found by Viterbi's algorithm, give the turns, which are
 rendered in one canonical form.
+
+Conversations that come as one row per message can be longer than a single value may be.
+They are cut into segments. For every role before a segment and every role at its end, the
+best path's score is found on its own; these scores, chained per conversation, settle the
+roles at the cuts, and each segment is then read by itself.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from math import log
 
 import pyarrow as pa
@@ -17,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.llm.storage import send_small_batches, stored
+
 ROLES = ("system", "user", "assistant")
 # Names that transcripts give each role.
 SPEAKERS = {
@@ -38,6 +46,8 @@ NEXT = {"system": {"system": 0.02, "user": 0.9, "assistant": 0.08},
         "user": {"system": 0.02, "user": 0.08, "assistant": 0.9},
         "assistant": {"system": 0.02, "user": 0.9, "assistant": 0.08}}
 NEW_TURN = 0.3
+#: A segment of a conversation ends with the message that takes it past this many characters.
+SEGMENT_CHARS = 1 << 18
 #: Likelihood of each marker on the first line of a turn (own role's name, another role's,
 #: an unknown name, none) and on a later line.
 MARKED_FIRST = {"own": 0.8, "other": 0.002, "name": 0.15, "none": 0.03}
@@ -52,42 +62,67 @@ def marker(line: str) -> tuple[str | None, int]:
     return (_ROLE_OF.get(found[1].lower(), "?"), found.end()) if found else (None, 0)
 
 
-def decode_turns(transcript: str) -> list[dict]:
-    """The turns (role, text) of the most likely reading of a transcript."""
-    lines = transcript.split("\n")
-    if not transcript.strip():
-        return []
-    seen = [marker(line) for line in lines]
-    states = [(role, first) for role in ROLES for first in (True, False)]
+def _emits(state: tuple[str, bool], mark: str | None) -> float:
+    kind = {None: "none", "?": "name", state[0]: "own"}.get(mark, "other")
+    return log((MARKED_FIRST if state[1] else MARKED_LATER)[kind])
 
-    def emits(state: tuple[str, bool], mark: str | None) -> float:
-        kind = {None: "none", "?": "name", state[0]: "own"}.get(mark, "other")
-        return log((MARKED_FIRST if state[1] else MARKED_LATER)[kind])
 
-    best = {s: log(FIRST[s[0]]) + emits(s, seen[0][0]) for s in states if s[1]}
+def _follow(marks: list[str | None], before: str | None) -> tuple[dict, list[dict]]:
+    """The score of the best path to each last state, and the steps back from it.
+    ``before`` is the role that spoke just before the lines, None at a transcript's start."""
+    if before is None:
+        best = {(r, True): log(FIRST[r]) for r in ROLES}
+    else:
+        best = {(r, True): log(NEW_TURN * NEXT[before][r]) for r in ROLES}
+        best[before, False] = log(1 - NEW_TURN)
+    best = {s: p + _emits(s, marks[0]) for s, p in best.items()}
     back = []
-    for mark, _ in seen[1:]:
+    for mark in marks[1:]:
         step, came = {}, {}
-        for role, first in states:
-            if first:
-                options = {s: p + log(NEW_TURN * NEXT[s[0]][role]) for s, p in best.items()}
-            else:
-                options = {s: p + log(1 - NEW_TURN) for s, p in best.items() if s[0] == role}
-            came[role, first] = max(options, key=options.get)
-            step[role, first] = max(options.values()) + emits((role, first), mark)
+        for role in ROLES:
+            for first in (True, False):
+                if first:
+                    options = {s: p + log(NEW_TURN * NEXT[s[0]][role]) for s, p in best.items()}
+                else:
+                    options = {s: p + log(1 - NEW_TURN) for s, p in best.items() if s[0] == role}
+                came[role, first] = max(options, key=options.get)
+                step[role, first] = max(options.values()) + _emits((role, first), mark)
         best = step
         back.append(came)
-    path = [max(best, key=best.get)]
+    return best, back
+
+
+def _path(best: dict, back: list[dict], last: str | None) -> list[tuple[str, bool]]:
+    """The states of the best path, of those that end with role ``last`` if it is given."""
+    path = [max((s for s in best if last in (None, s[0])), key=best.get)]
     for came in reversed(back):
         path.append(came[path[-1]])
+    return path[::-1]
+
+
+def read_lines(text: str, before: str | None = None, last: str | None = None) -> list[tuple]:
+    """(begins, role, lines) of each turn in a text. The first turn of a segment may have
+    begun in the segment before it."""
+    lines = text.split("\n")
+    seen = [marker(line) for line in lines]
     turns = []
-    for line, (_, length), (role, first) in zip(lines, seen, reversed(path)):
+    for line, (_, length), (role, first) in zip(
+            lines, seen, _path(*_follow([m for m, _ in seen], before), last)):
         text = _CLOSES.sub("", line[length:] if first else line)
         if first:
-            turns.append((role, [text] if text or not length else []))
+            turns.append((True, role, [text] if text or not length else []))
+        elif turns:
+            turns[-1][2].append(text)
         else:
-            turns[-1][1].append(text)
-    return [{"role": role, "text": "\n".join(text).strip()} for role, text in turns]
+            turns.append((False, role, [text]))
+    return turns
+
+
+def decode_turns(transcript: str) -> list[dict]:
+    """The turns (role, text) of the most likely reading of a transcript."""
+    if not transcript.strip():
+        return []
+    return [{"role": role, "text": "\n".join(text).strip()} for _, role, text in read_lines(transcript)]
 
 
 def render(turns: list[dict]) -> str:
@@ -117,3 +152,141 @@ def format_chats(transcripts: DataFrame) -> DataFrame:
     have no turns. Repeated rows stay; other columns are not read."""
     return (transcripts.select("conv_id", parsed(F.col("transcript")).alias("parsed"))
             .select("conv_id", F.size("parsed.turns").alias("n_turns"), "parsed.turns", "parsed.chat"))
+
+
+def segments(messages: DataFrame) -> DataFrame:
+    """The messages (conv_id, turn, text) as rows (segment, conv_id, text, whole), with
+    segments numbered in order. ``whole`` ones surely hold their entire conversation."""
+    order = ["conv_id", "turn", "mixed", "row"]
+    rows = (messages.select("conv_id", "turn", F.coalesce("text", F.lit("")).alias("text"))
+            .withColumn("mixed", F.xxhash64("text")).withColumn("row", F.monotonically_increasing_id())
+            .repartitionByRange(*order).sortWithinPartitions(*order).select("conv_id", "text"))
+    schema = T.StructType([rows.schema["conv_id"], T.StructField("text", T.StringType()),
+                           T.StructField("whole", T.BooleanType())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The first and last conversation of a partition may go on in the next one.
+        key, texts, chars, starts = None, [], 0, False
+        for batch in batches:
+            done = []
+            for conv, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "text"))):
+                if texts and (conv != key or chars > SEGMENT_CHARS):
+                    done.append((key, "\n".join(texts), starts and conv != key))
+                    texts, chars, starts = [], 0, conv != key
+                key = conv
+                texts.append(text)
+                chars += len(text)
+            kind = batch.schema.field("conv_id").type
+            yield _segment_rows(done, kind)
+        if texts:
+            yield _segment_rows([(key, "\n".join(texts), False)], kind)
+
+    return stored(rows.mapInArrow(cut, schema).withColumn("segment", F.monotonically_increasing_id()),
+                  "chat-segments")
+
+
+def _rows_of(**fields: str | T.DataType) -> T.ArrayType:
+    row = T.StructType()
+    for name, kind in fields.items():
+        row.add(name, kind)
+    return T.ArrayType(row)
+
+
+def _segment_rows(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [(), (), ()]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (kind, pa.string(), pa.bool_()))],
+                           ["conv_id", "text", "whole"])
+
+
+@F.arrow_udf(_rows_of(score="double", turns="long"))
+def path_scores(column: pa.Array) -> pa.Array:
+    """The best path's score and number of turns for each role before a segment (none, then
+    ROLES) and each role at its end."""
+    found = []
+    for text in column:
+        marks = [marker(line)[0] for line in text.as_py().split("\n")]
+        cells = []
+        for before in (None, *ROLES):
+            best, back = _follow(marks, before)
+            for last in ROLES:
+                path = _path(best, back, last)
+                cells.append({"score": best[path[-1]], "turns": sum(first for _, first in path)})
+        found.append(cells)
+    return pa.array(found, pa.list_(pa.struct([("score", pa.float64()), ("turns", pa.int64())])))
+
+
+@F.arrow_udf(_rows_of(segment="long", before="string", last="string", turns_before="long"))
+def chain(column: pa.Array) -> pa.Array:
+    """The roles at the cuts of a conversation, from its segments' path scores in order."""
+    found = []
+    for parts in column:
+        parts = parts.as_py()
+        scores, back = {None: 0.0}, []
+        for part in parts:
+            cells = {(b, r): part["cells"][i * len(ROLES) + j]["score"]
+                     for i, b in enumerate((None, *ROLES)) for j, r in enumerate(ROLES)}
+            came = {r: max(scores, key=lambda b: scores[b] + cells[b, r]) for r in ROLES}
+            scores = {r: scores[b] + cells[b, r] for r, b in came.items()}
+            back.append(came)
+        roles = [max(scores, key=scores.get)]
+        for came in reversed(back):
+            roles.append(came[roles[-1]])
+        roles.reverse()
+        turns, cuts = 0, []
+        for part, before, last in zip(parts, roles, roles[1:]):
+            cuts.append({"segment": part["segment"], "before": before, "last": last,
+                         "turns_before": turns})
+            turns += part["cells"][(None, *ROLES).index(before) * len(ROLES) + ROLES.index(last)]["turns"]
+        found.append(cuts)
+    return pa.array(found, pa.list_(pa.struct([
+        ("segment", pa.int64()), ("before", pa.string()), ("last", pa.string()),
+        ("turns_before", pa.int64())])))
+
+
+@F.arrow_udf(_rows_of(turn="long", role="string", lines=T.ArrayType(T.StringType())))
+def segment_turns(text: pa.Array, before: pa.Array, last: pa.Array, turns_before: pa.Array) -> pa.Array:
+    """The turns of segments, numbered within their conversation."""
+    found = []
+    for t, b, r, n in zip(*(c.to_pylist() for c in (text, before, last, turns_before))):
+        turns = []
+        for begins, role, lines in read_lines(t, b, r):
+            n += begins
+            turns.append({"turn": n, "role": role, "lines": lines})
+        found.append(turns)
+    return pa.array(found, pa.list_(pa.struct([
+        ("turn", pa.int64()), ("role", pa.string()), ("lines", pa.list_(pa.string()))])))
+
+
+@F.arrow_udf(T.StringType())
+def joined(lines: pa.Array) -> pa.Array:
+    return pa.array(["\n".join(found).strip() for found in lines.to_pylist()], pa.string())
+
+
+def format_messages(messages: DataFrame) -> DataFrame:
+    """One row (conv_id, turn, role, text, chat) per turn recovered from raw messages
+    (conv_id, turn, text), which can hold several turns or parts of one.
+
+    A conversation's messages are read in order of turn, those of the same turn in hash
+    order; messages without a conv_id form one conversation. Turns are numbered from 1, and
+    their chats, joined in order, are the conversation's canonical form.
+    """
+    send_small_batches(messages.sparkSession)
+    parts = segments(messages)
+    none = F.lit(None).cast("string")
+    short = parts.where("whole").select("conv_id", F.explode(segment_turns(
+        "text", none, none, F.lit(0).cast("long"))).alias("t")).select("conv_id", "t.*")
+    cut = parts.where("not whole")
+    cells = F.struct("segment", path_scores("text").alias("cells"))
+    cuts = (cut.select("conv_id", cells.alias("part")).groupBy("conv_id")
+            .agg(F.array_sort(F.collect_list("part")).alias("parts"))
+            .select(F.explode(chain("parts")).alias("c")).select("c.*"))
+    pieces = (cut.join(F.broadcast(cuts), "segment")
+              .select("conv_id", "segment", F.explode(segment_turns(
+                  "text", "before", "last", "turns_before")).alias("t"))
+              .select("conv_id", "segment", "t.*"))
+    long = (pieces.groupBy("conv_id", "turn", "role")
+            .agg(F.array_sort(F.collect_list(F.struct("segment", "lines"))).alias("found"))
+            .select("conv_id", "turn", "role", F.flatten("found.lines").alias("lines")))
+    return (short.unionByName(long).select("conv_id", "turn", "role", joined("lines").alias("text"))
+            .withColumn("chat", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text",
+                                         F.lit("\n<|end|>\n"))))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pitwall.llm.chat import decode_turns, format_chats, render
+from pitwall.llm import chat
+from pitwall.llm.chat import decode_turns, format_chats, format_messages, render
 
 # Made-up conversations.
 TURNS = [("system", "Be brief."), ("user", "What is this?\nNote: a list\nof lines"),
@@ -30,3 +31,19 @@ def test_odd_transcripts(spark):
     got = format_chats(frame).collect()
     assert sorted(r.n_turns for r in got) == [0, 0, 0, 1, 1]
     assert format_chats(frame.limit(0)).count() == 0
+
+
+def test_segments_read_as_one_transcript(spark, monkeypatch):
+    """Cut into many segments, conversations have the turns of their joined text."""
+    monkeypatch.setattr(chat, "SEGMENT_CHARS", 40)
+    # Made-up messages; some begin no turn, so that turns run over the cuts.
+    said = ["User: a question", "which goes on\nfor some lines", "Bot: an answer", "Ana: hm", "more of it"]
+    talks = {None: 60, 1: 1, 2: 7, 3: 200}
+    rows = [(c, i, f"{said[i * i % 5]} {i}") for c, n in talks.items() for i in range(n)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, text string").repartition(5)
+    got = {c: [] for c in talks}
+    for r in format_messages(frame).orderBy("conv_id", "turn").collect():
+        got[r.conv_id].append((r.turn, r.role, r.text, r.chat))
+    for c in talks:
+        turns = decode_turns("\n".join(t for k, _, t in rows if k == c))
+        assert got[c] == [(i, t["role"], t["text"], render([t])) for i, t in enumerate(turns, 1)]
