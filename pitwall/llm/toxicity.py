@@ -209,9 +209,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below one half, with all their columns."""
-    model = fit(docs, labels.where(~held_out(F.col("doc_id"))))
+def without_toxic(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
+    """The documents that score below one half, with all their columns. The model learns
+    from ``labelled``, the documents that the labels are about, or else from ``docs``."""
+    model = fit(docs if labelled is None else labelled, labels.where(~held_out(F.col("doc_id"))))
     return docs.where(toxicity(F.col("text"), model) < 0.5)
 
 
