@@ -7,11 +7,13 @@ inside a word: the fragments on both sides of a join are put together again, ove
 many chunks as it takes to reach white space, and encoded anew. This tokenizer's
 tokens never cross white space, so from there on the result agrees exactly with
 encoding the whole text. New chunks are built from a table of their words, and only
-words not seen before reach the tokenizer.
+words not seen before reach the tokenizer. All this suits tokenizers that lower-case and
+split words in one certain way; any other encodes each text whole.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -37,6 +39,26 @@ _CLOSING = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x9f-\xb6\xb8-\xbf]))([!-&(-/:-@
 #: Words of lower-case Latin letters only; the tokenizer takes each as it is to its merges.
 _LETTERS = re.compile("[a-zß-öø-ÿ]+")
 
+#: The steps before the merges for which words can be encoded apart and in fewer variants.
+_WORD_STEPS = (
+    {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {
+            "Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]})
+
+
+def takes_words(tokenizer) -> bool:
+    """Whether a tokenizer gives a text's words the same tokens apart as together, whatever
+    their case."""
+    steps = (tokenizer.normalizer, tokenizer.pre_tokenizer)
+    return (None not in steps and tokenizer.decoder is None
+            and tuple(json.loads(s.__getstate__()) for s in steps) == _WORD_STEPS
+            and all(t.content.startswith("<|") for t in tokenizer.get_added_tokens_decoder().values()))
+
 
 def plain_words(text: bytes) -> list[bytes]:
     """The words of a text in fewer variants, for which the lower-casing tokenizer gives the
@@ -57,7 +79,7 @@ def cut_points(text: bytes, chunk_bytes: int = CHUNK_BYTES) -> list[int]:
 
 
 class ChunkEncoder:
-    """Encodes texts with one tokenizer, each different chunk and word once.
+    """Encodes texts with one tokenizer, each different chunk and word once if it allows that.
 
     Results are pairs: token ids as little-endian unsigned 32-bit numbers, and their
     decoded form with a blank after every token.
@@ -74,6 +96,7 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
+        self.by_words = takes_words(self.tokenizer)
         # How the tokenizer writes the bytes of letters beyond ASCII.
         self.byte_letters = {k: ByteLevel(add_prefix_space=False).pre_tokenize_str(chr(k))[0][0]
                              for k in range(0xDF, 0x100)}
@@ -126,6 +149,9 @@ class ChunkEncoder:
 
     def encode(self, text: bytes) -> tuple[bytes, str]:
         """Token ids and decoded text of a UTF-8 text."""
+        if not self.by_words:
+            whole = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+            return pack(f"<{len(whole)}I", *whole), self.tokenizer.decode(whole, skip_special_tokens=False)
         if self.held_words > self.word_table_bytes:
             self.older = (self.ids, self.decoded)
             self.ids, self.decoded, self.held_words = {}, {}, 0

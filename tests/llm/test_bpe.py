@@ -46,6 +46,17 @@ def test_chunks_agree_with_whole_texts(texts, chunk_bytes):
         assert (np.frombuffer(ids, "<u4").tolist(), decoded) == whole(text)
 
 
+def test_case_sensitive_tokenizer(texts):
+    file = word_tokenizer().replace("word_bpe_49k", "byte_bpe_50k")
+    own, encoder = Tokenizer.from_file(file), ChunkEncoder(file)
+    assert ChunkEncoder(word_tokenizer()).by_words and not encoder.by_words
+    for text in [*texts, "Two Words, TWO  words."]:
+        ids, decoded = encoder.encode((text or "").encode())
+        expected = own.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == expected
+        assert decoded == own.decode(expected, skip_special_tokens=False)
+
+
 def test_digests_of_documents(spark, texts):
     rows = [(i // 2, t, "unrelated") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
