@@ -26,9 +26,9 @@ LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 #: Shares are whole numbers of this part.
 SCALE_DIGITS = 9
-#: Text that is counted in one go, and shares (terms times sources) that are compared in one go.
+#: Text that is counted in one go, and counts that are compared in one go.
 CHUNK_BYTES = 8_000_000
-BUCKET_SHARES = 1 << 17
+BUCKET_ROWS = 50_000
 
 _COUNTED = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()),
                       ("occurrences", pa.int64()), ("documents", pa.int64())])
@@ -215,23 +215,18 @@ def audit_sources(docs: DataFrame) -> DataFrame:
               .where(F.col("documents") >= LEAST_DOCUMENTS).select("lang", "term"))
     kept = stored(counts.join(common, ["lang", "term"], "left_semi")
                   .select("lang", "source", "term", "occurrences"), "kept-terms")
+    buckets = kept.count() // BUCKET_ROWS + 1
     vocabulary = kept.groupBy("lang").agg(F.count_distinct("term").alias("kept_terms"))
-    sources = (counts.where("term is null").select("lang", "source")
+    members = (counts.where("term is null").select("lang", "source")
                .join(kept.groupBy("lang", "source").agg(F.sum("occurrences").alias("occurrences")),
-                     ["lang", "source"], "left"))
-    languages = (sources.groupBy("lang").agg(F.count(F.lit(1)).alias("sources"))
-                 .join(vocabulary, "lang", "left")
-                 .select("lang", F.coalesce("kept_terms", F.lit(0)).alias("kept_terms"),
-                         F.ceil(F.greatest(F.lit(1), F.coalesce("kept_terms", F.lit(0)) * F.col("sources")
-                                           / BUCKET_SHARES)).alias("buckets")))
-    members = (sources.join(languages, "lang")
-               .select("lang", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"),
+                     ["lang", "source"], "left")
+               .join(vocabulary, "lang", "left")
+               .select("lang", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"),
                        "source", F.lit(None).cast("string").alias("term"),
-                       F.coalesce("occurrences", F.lit(0)).alias("occurrences"), "kept_terms"))
-    dealt = kept.join(languages, "lang").select(
-        "lang", F.pmod(F.xxhash64("term"), F.col("buckets")).alias("bucket"), "source", "term",
-        "occurrences", "kept_terms")
-    differences = (members.unionByName(dealt).groupBy("lang", "bucket")
+                       F.coalesce("occurrences", F.lit(0)).alias("occurrences"),
+                       F.coalesce("kept_terms", F.lit(0)).alias("kept_terms")))
+    dealt = kept.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)))
+    differences = (members.unionByName(dealt, allowMissingColumns=True).groupBy("lang", "bucket")
                    .applyInArrow(_compare_bucket, "lang string, source string, part string, "
                                                   "item string, value long")
                    .groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")))
