@@ -82,12 +82,12 @@ class ChunkEncoder:
     """Encodes texts with one tokenizer, each different chunk and word once if it allows that.
 
     Results are pairs: token ids as little-endian unsigned 32-bit numbers, and their
-    decoded form with a blank after every token.
+    decoded form with a blank after every token, which stays empty without ``decode``.
     """
 
     def __init__(self, tokenizer_file: str, chunk_bytes: int = CHUNK_BYTES,
                  word_table_bytes: int = WORD_TABLE_BYTES,
-                 chunk_table_bytes: int = CHUNK_TABLE_BYTES):
+                 chunk_table_bytes: int = CHUNK_TABLE_BYTES, decode: bool = True):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
@@ -100,7 +100,7 @@ class ChunkEncoder:
         # How the tokenizer writes the bytes of letters beyond ASCII.
         self.byte_letters = {k: ByteLevel(add_prefix_space=False).pre_tokenize_str(chr(k))[0][0]
                              for k in range(0xDF, 0x100)}
-        self.chunk_bytes = chunk_bytes
+        self.chunk_bytes, self.decode = chunk_bytes, decode
         self.word_table_bytes, self.chunk_table_bytes = word_table_bytes, chunk_table_bytes
         self.ids: dict[bytes, bytes] = {}
         self.decoded: dict[bytes, str] = {}
@@ -109,14 +109,16 @@ class ChunkEncoder:
         self.held_words = self.held_chunks = 0
 
     def _learn(self, word: bytes, ids: bytes, decoded: str) -> None:
-        self.ids[word], self.decoded[word] = ids, decoded
+        self.ids[word] = ids
+        if self.decode:
+            self.decoded[word] = decoded
         self.held_words += 300 + 4 * len(word)
 
     def _words(self, words: list[bytes]) -> tuple[bytes, str]:
         other = []
         for word in [w for w in set(words) if w not in self.ids]:
             if word in self.older[0]:
-                self._learn(word, *(table[word] for table in self.older))
+                self._learn(word, self.older[0][word], self.older[1].get(word, ""))
             elif _LETTERS.fullmatch(text := word.decode()):
                 tokens = self.model.tokenize(text if text.isascii()
                                              else text.translate(self.byte_letters))
@@ -127,11 +129,12 @@ class ChunkEncoder:
         if other:
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(
                 [text for _, text in other], add_special_tokens=False)]
-            decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+            decoded = (self.tokenizer.decode_batch(ids, skip_special_tokens=False) if self.decode
+                       else [""] * len(ids))
             for (word, _), own, text in zip(other, ids, decoded):
                 self._learn(word, pack(f"<{len(own)}I", *own), text + " " if own else "")
         return (b"".join(map(self.ids.__getitem__, words)),
-                "".join(map(self.decoded.__getitem__, words)))
+                "".join(map(self.decoded.__getitem__, words)) if self.decode else "")
 
     def _chunk(self, chunk: bytes) -> tuple | None:
         """(fragment before the first blank, ids, decoded, fragment after the last blank);
@@ -151,7 +154,8 @@ class ChunkEncoder:
         """Token ids and decoded text of a UTF-8 text."""
         if not self.by_words:
             whole = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
-            return pack(f"<{len(whole)}I", *whole), self.tokenizer.decode(whole, skip_special_tokens=False)
+            return pack(f"<{len(whole)}I", *whole), (
+                self.tokenizer.decode(whole, skip_special_tokens=False) if self.decode else "")
         if self.held_words > self.word_table_bytes:
             self.older = (self.ids, self.decoded)
             self.ids, self.decoded, self.held_words = {}, {}, 0
@@ -173,8 +177,8 @@ class ChunkEncoder:
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str,
-                     chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """One row (doc_id, ids, decoded) per document.
+                     chunk_bytes: int = CHUNK_BYTES, decode: bool = True) -> DataFrame:
+    """One row (doc_id, ids, decoded) per document; without ``decode``, (doc_id, ids).
 
     ``ids`` holds the token ids as little-endian unsigned 32-bit numbers, ``decoded``
     the text that the tokenizer makes of them. Null and empty texts have no tokens and
@@ -184,13 +188,15 @@ def encode_documents(docs: DataFrame, tokenizer_file: str,
     doc_id = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_file, chunk_bytes)
+        encoder = ChunkEncoder(tokenizer_file, chunk_bytes, decode=decode)
 
         def out(rows: list[tuple], batch: pa.RecordBatch, end: int) -> pa.RecordBatch:
             ids, decoded = zip(*rows)
-            return pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(end - len(rows), len(rows)), pa.array(ids, pa.binary()),
-                 pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
+            columns = {"doc_id": batch.column(0).slice(end - len(rows), len(rows)),
+                       "ids": pa.array(ids, pa.binary())}
+            if decode:
+                columns["decoded"] = pa.array(decoded, pa.string())
+            return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
             rows, size = [], 0
@@ -203,7 +209,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str,
         pa.default_memory_pool().release_unused()  # the worker lives on
 
     return docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {doc_id}, ids binary, decoded string")
+        encode, f"doc_id {doc_id}, ids binary" + ", decoded string" * decode)
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:

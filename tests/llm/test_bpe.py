@@ -68,3 +68,6 @@ def test_digests_of_documents(spark, texts):
                          sha256(decoded.encode()).hexdigest()))
     assert got == sorted(expected)
     assert encode_documents(docs.limit(0), word_tokenizer()).count() == 0
+    for file in (word_tokenizer(), word_tokenizer().replace("word_bpe_49k", "byte_bpe_50k")):
+        both, ids = (encode_documents(docs, file, decode=decode) for decode in (True, False))
+        assert ids.columns == ["doc_id", "ids"] and not ids.exceptAll(both.drop("decoded")).count()
