@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.storage import read_table
+from pitwall.llm.storage import read_table, release_memory
 
 #: A cut falls after one of this many byte positions on average.
 CHUNK_BYTES = 1024
@@ -206,7 +206,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str,
                 if size > 4_000_000 or k == batch.num_rows - 1:
                     yield out(rows, batch, k + 1)
                     rows, size = [], 0
-        pa.default_memory_pool().release_unused()  # the worker lives on
+        del encoder
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(
         encode, f"doc_id {doc_id}, ids binary" + ", decoded string" * decode)

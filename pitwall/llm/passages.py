@@ -17,11 +17,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.llm.storage import read_table, stored
+from pitwall.llm.storage import read_table, release_memory, stored
 
 LENGTH = 400
 ANCHOR_BYTES = 32
@@ -133,6 +133,7 @@ def _spans(rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
                                        pa.array(starts[last] + LENGTH)], ["row_id", "from", "to"])
 
 
+_HASH = "S16"
 _SPAN = "row_id long, from long, to long"
 _RUN = "spread boolean, slice int, hashes binary, owners binary, starts binary"
 
@@ -152,12 +153,12 @@ def _search_shards(batches: Iterator[pa.RecordBatch], slices: int) -> Iterator[p
         _, first = np.unique(classes, return_index=True)
         first = first[spread[first]]
         if len(first):
-            hashes = np.array([xxhash.xxh3_64_intdigest(texts[number[k]][start[k]:start[k] + LENGTH])
-                               for k in first.tolist()], np.uint64)
+            hashes = np.array([xxhash.xxh3_128_digest(texts[number[k]][start[k]:start[k] + LENGTH])
+                               for k in first.tolist()], _HASH)
             by_hash = np.argsort(hashes)
             first, hashes = first[by_hash], hashes[by_hash]
-            cuts = np.searchsorted(hashes, np.array([(k << 64) // slices for k in range(slices)],
-                                                    np.uint64)).tolist() + [len(hashes)]
+            bounds = [((k << 128) // slices).to_bytes(16) for k in range(slices)]
+            cuts = np.searchsorted(hashes, np.array(bounds, _HASH)).tolist() + [len(hashes)]
             runs = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             yield pa.RecordBatch.from_arrays([
                 pa.array([True] * len(runs)), pa.array([k for k, _, _ in runs], pa.int32()),
@@ -185,12 +186,14 @@ def _search_shards(batches: Iterator[pa.RecordBatch], slices: int) -> Iterator[p
             size += len(row[3])
     if held:
         yield from map(whole, searched(held))
+    del held
+    release_memory()
 
 
 def _merge_runs(_: tuple, runs: pa.Table) -> pa.Table:
     """The strings of sorted runs that also stand in another run, found by binary search."""
     hashes, owners, starts = ([np.frombuffer(x.as_py(), t) for x in runs.column(c)] for c, t in
-                              (("hashes", np.uint64), ("owners", np.int64), ("starts", np.int64)))
+                              (("hashes", _HASH), ("owners", np.int64), ("starts", np.int64)))
     merged = np.sort(np.concatenate(hashes))
     found = np.concatenate([np.searchsorted(merged, h, "right") - np.searchsorted(merged, h) > 1
                             for h in hashes])
@@ -200,7 +203,7 @@ def _merge_runs(_: tuple, runs: pa.Table) -> pa.Table:
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """Spans (row_id, from, to) that cover exactly the bytes of repeated strings.
 
-    ``rows`` has a unique row_id per different row, and text.
+    ``rows`` has a row_id of its own for each row, and text.
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,6 +219,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(own), row_id.as_py()))] + list(map(pa.array, columns)),
                         names)
+        release_memory()
 
     all_of = stored(rows.select("row_id", "text").mapInArrow(
         found, "row_id long, start long, count long, anchor long, stretch long"), "passage-stretches")
@@ -268,48 +272,52 @@ def without_spans(text: bytes, spans: list[dict]) -> tuple[int, int, bytes]:
     return len(text) - len(left), runs, left
 
 
-_LEFT = T.StructType([T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
-                      T.StructField("kept", T.BinaryType())])
+def cut_spans(texts: Column, spans: Column, as_text: bool = False) -> Column:
+    """``without_spans`` of a text column. What is left are UTF-8 bytes or, ``as_text``, a
+    string, in which a character that is cut in two goes whole."""
+    kept, kept_type = (pa.string(), T.StringType()) if as_text else (pa.binary(), T.BinaryType())
 
+    @F.arrow_udf(T.StructType([T.StructField("n_removed", T.LongType()),
+                               T.StructField("n_spans", T.LongType()), T.StructField("kept", kept_type)]))
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = [without_spans(t.as_py() or b"", s.as_py() or [])
+                for t, s in zip(texts.cast(pa.binary()), spans)]
+        columns = list(zip(*rows)) or [(), (), ()]
+        left = [x.decode(errors="ignore") for x in columns[2]] if as_text else columns[2]
+        return pa.StructArray.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
+                                           pa.array(left, kept)], ["n_removed", "n_spans", "kept"])
 
-@F.arrow_udf(_LEFT)
-def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rows = (without_spans(t.as_py() or b"", s.as_py() or [])
-            for t, s in zip(texts.cast(pa.binary()), spans))
-    return pa.array([dict(zip(_LEFT.names, r)) for r in rows],
-                    pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()),
-                               ("kept", pa.binary())]))
+    # Otherwise Spark would cut the texts once for each later use of the result.
+    return cut.asNondeterministic()(texts, spans)
 
 
-def remove_passages(docs: DataFrame, name: str = "passages") -> DataFrame:
+def remove_passages(docs: DataFrame, name: str = "passages", as_text: bool = False) -> DataFrame:
     """The documents with all their columns and ``name``, a struct of n_removed, n_spans
-    and kept: the bytes removed, in how many runs, and the UTF-8 bytes that are left.
+    and kept: the bytes removed, in how many runs, and the UTF-8 bytes that are left, or with
+    ``as_text`` the string.
 
     Strings are judged on the texts as given, overlaps count, and none crosses
     documents. Null texts count as empty; texts under 400 bytes lose nothing. Repeated
     rows repeat each other's text like any other copies.
     """
     row_id = "__row_id"
-    rows = docs.withColumn(row_id, F.xxhash64("doc_id", "text"))
+    # Written once, so that every later reading finds the same ids.
+    rows = stored(docs.withColumn(row_id, F.monotonically_increasing_id()), "passage-documents")
     spans = (repeated_spans(rows.select(F.col(row_id).alias("row_id"), "text")).groupBy("row_id")
              .agg(F.collect_list(F.struct("from", "to")).alias("__spans"))
              .withColumnRenamed("row_id", row_id))
-    return (rows.join(spans, row_id, "left").withColumn(name, cut_spans("text", "__spans"))
+    return (rows.join(spans, row_id, "left")
+            .withColumn(name, cut_spans(F.col("text"), F.col("__spans"), as_text))
             .drop(row_id, "__spans"))
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages cut from their text. A character that is cut
     in two goes whole; documents that consist of repeated passages only are dropped."""
-
-    @F.arrow_udf(T.StringType())
-    def decoded(kept: pa.Array) -> pa.Array:
-        return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
-
-    cut = remove_passages(docs, "__cut")
-    text = F.when(F.col("__cut.n_removed") > 0, decoded("__cut.kept")).otherwise(F.col("text"))
-    gone = (F.col("__cut.n_removed") > 0) & (F.length("__cut.kept") == 0)
-    return cut.where(~gone).withColumn("text", text).drop("__cut")
+    cut = remove_passages(docs, "__cut", as_text=True)
+    changed = F.col("__cut.n_removed") > 0
+    return (cut.where(~(changed & (F.col("__cut.kept") == "")))
+            .withColumn("text", F.when(changed, F.col("__cut.kept")).otherwise(F.col("text"))).drop("__cut"))
 
 
 def removed_passages(spark: SparkSession, folder: str) -> DataFrame:

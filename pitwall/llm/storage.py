@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.session import fresh_folder
@@ -19,6 +22,15 @@ def send_small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
+def release_memory() -> None:
+    """Hands what a Python worker no longer uses back to the system. Workers live on between
+    tasks, several on each executor, and would otherwise keep their largest size."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame under the session's shared folder and read it back, so that
     later steps reuse the rows, whichever executors are lost."""
