@@ -657,3 +657,20 @@ def race_strength_model(spark: SparkSession, store: str) -> DataFrame:
 def lap_time_forecast(spark: SparkSession, store: str) -> DataFrame:
     from pitwall.plans.models import lap_time_forecast as forecast
     return forecast(*_tables(spark, store, "lap_times", "pit_stops", "races"))
+
+
+# -- championships over time -----------------------------------------------------
+
+def season_rank_changes(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.seasons import season_rank_changes as rank_changes
+    return rank_changes(*_tables(spark, store, "results", "races"))
+
+
+def standings_restatements(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.seasons import standings_restatements as restatements
+    return restatements(read_feed(spark, store, "results"), processed(spark, store, "races"))
+
+
+def driver_car_split(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.seasons import driver_car_split as split
+    return split(*_tables(spark, store, "results", "races"))

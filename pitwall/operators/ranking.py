@@ -104,3 +104,40 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str) -> D
         F.max(F.when(holds(lo_k), F.col(value))).alias("__lo"),
         F.max(F.when(holds(hi_k), F.col(value))).alias("__hi"))
     return both.select(*group, ((F.col("__lo").cast("double") + F.col("__hi")) / 2).alias(out))
+
+
+def rank_when_set(states: DataFrame, group: Sequence[str], order: Sequence[str],
+                  rank_col: str = "rank") -> DataFrame:
+    """Add ``rank_col``: the rank of each state, when it is set, among all that hold then.
+
+    A row is a state of some member of its ``group``. It holds from the time ``place`` (1 to
+    ``places``, the last time of the group) until ``next_place``, or for good if that is null.
+    States rank by the ``order`` columns, all descending; ties share a rank and leave a gap.
+
+    The members' standings are never written out for every time. A state is an event when it
+    is set and another when it ends. Each event enters one block of times on every level of a
+    binary tree, where blocks double in length. The times up to a given one are a few of these
+    blocks, so a rank is a sum of a few counts of events with larger keys.
+    """
+    group, order = list(group), list(order)
+    state = [*group, *order, "place"]
+    top = F.floor(F.log2(F.col("places") + 1)).cast("int")
+    levels = states.withColumn("__level", F.explode(F.sequence(F.lit(0), top)))
+    events = (levels.select(*state, "__level", F.lit(1).alias("__change"), F.col("place").alias("__at"))
+              .unionByName(levels.where(F.col("next_place").isNotNull())
+                           .select(*state, "__level", F.lit(-1).alias("__change"),
+                                   F.col("next_place").alias("__at")))
+              .withColumn("__block", F.expr("shiftright(__at, __level)"))
+              .where(F.col("__block") % 2 == 0))
+    # The times 0 to place are one block for each binary digit 1 of place + 1.
+    asked = (levels.dropDuplicates([*state, "__level"])
+             .withColumn("__block", F.expr("shiftright(place + 1, __level) - 1"))
+             .where(F.col("__block") % 2 == 0)
+             .select(*state, "__level", "__block", F.lit(0).alias("__change")))
+    larger = (Window.partitionBy(*group, "__level", "__block")
+              .orderBy(*[F.desc(c) for c in order], F.abs("__change"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranks = (asked.unionByName(events.drop("__at")).withColumn("__n", F.sum("__change").over(larger))
+             .where(F.col("__change") == 0).groupBy(*state)
+             .agg((F.sum("__n") + 1).cast("int").alias(rank_col)))
+    return _join_back(states, ranks, state)
