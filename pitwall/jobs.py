@@ -248,6 +248,13 @@ def calculated_race_results(spark: SparkSession, store: str) -> DataFrame:
     return processed(spark, store, "calculated_race_results")
 
 
+def presentation_drift(spark: SparkSession, store: str) -> DataFrame:
+    lake = loaded_lakehouse(spark, store, "race_results")
+    rebuilt = pres.joined_race_results(*(read_processed(lake, name) for name in
+                                         ("results", "races", "circuits", "drivers", "constructors")))
+    return pres.presentation_drift(lake.read(pres.RACE_RESULTS), rebuilt)
+
+
 def affected_seasons(spark: SparkSession, store: str) -> DataFrame:
     latest = _latest(read_feed(spark, store, "results"))
     return pres.affected_rows(processed(spark, store, "race_results"), latest)
@@ -496,6 +503,11 @@ def driver_career_summary(spark: SparkSession, store: str) -> DataFrame:
     return summary(*_tables(spark, store, "results", "qualifying", "races", "drivers"))
 
 
+def constructor_career_summary(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.careers import constructor_career_summary as summary
+    return summary(*_tables(spark, store, "results", "qualifying", "races", "constructors"))
+
+
 def season_standings_by_driver_id(spark: SparkSession, store: str) -> DataFrame:
     from pitwall.plans.careers import season_standings_by_driver_id as by_id
     return by_id(*_tables(spark, store, "results", "races"))
@@ -543,6 +555,16 @@ def pit_stop_summary(spark: SparkSession, store: str) -> DataFrame:
     return summary(*_tables(spark, store, "pit_stops"))
 
 
+def stint_pace(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.laps import stint_pace as pace
+    return pace(*_tables(spark, store, "lap_times", "pit_stops"))
+
+
+def pit_stop_ranking(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.laps import pit_stop_ranking as ranking
+    return ranking(*_tables(spark, store, "pit_stops", "results", "races", "constructors"))
+
+
 def circuit_lap_records(spark: SparkSession, store: str) -> DataFrame:
     from pitwall.plans.laps import circuit_lap_records as records
     return records(*_tables(spark, store, "lap_times", "races", "circuits"))

@@ -94,6 +94,20 @@ def race_results_source(lake: Lakehouse, file_date: str) -> DataFrame:
     return joined.withColumn("created_date", lake.now()).select(RACE_RESULTS.columns)
 
 
+def presentation_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Race results whose number of copies differs between the stored table and one rebuilt from
+    the processed tables, after renames, corrections and name clashes.
+
+    Both are counted in one grouped sum over all columns up to the position, nulls being equal.
+    Returns these columns with stored_rows and rebuilt_rows.
+    """
+    columns = RACE_RESULTS.columns[:RACE_RESULTS.columns.index("position") + 1]
+    rows = stored.select(*columns, F.lit(1).alias("stored"), F.lit(0).alias("rebuilt")).unionByName(
+        rebuilt.select(*columns, F.lit(0).alias("stored"), F.lit(1).alias("rebuilt")))
+    return (rows.groupBy(*columns).agg(F.sum("stored").alias("stored_rows"), F.sum("rebuilt").alias("rebuilt_rows"))
+            .where("stored_rows <> rebuilt_rows"))
+
+
 def transform_race_results(lake: Lakehouse, file_date: str) -> None:
     upsert(lake, RACE_RESULTS, race_results_source(lake, file_date),
            ["driver_name", "race_id"])

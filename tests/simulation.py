@@ -123,6 +123,42 @@ def standings(rows, by):
     return out
 
 
+def name(driver):
+    n = driver["name"]
+    if n is None or n["forename"] is None or n["surname"] is None:
+        return None
+    return n["forename"] + " " + n["surname"]
+
+
+def joined(results, batch):
+    """Results joined row by row to the attributes that a batch's dimensions give them."""
+    races, circuits = batch["races"], batch["circuits"]
+    drivers, teams = batch["drivers"], batch["constructors"]
+    out = []
+    for r in results:
+        for ra in races:
+            if ra["raceId"] != r["race_id"] or r["race_id"] is None:
+                continue
+            for c in circuits:
+                if c["circuitId"] != ra["circuitId"] or ra["circuitId"] is None:
+                    continue
+                for dr in drivers:
+                    if dr["driverId"] != r["driver_id"] or r["driver_id"] is None:
+                        continue
+                    for t in teams:
+                        if t["constructorId"] != r["constructor_id"] or t["constructorId"] is None:
+                            continue
+                        out.append(dict(
+                            race_id=r["race_id"], race_year=ra["year"], race_name=ra["name"],
+                            race_date=start_time(ra["date"], ra["time"]),
+                            circuit_location=c["location"], driver_name=name(dr),
+                            driver_number=dr["number"], driver_nationality=dr["nationality"],
+                            team=t["name"], grid=r["grid"], fastest_lap=r["fastest_lap"],
+                            race_time=r["time"], points=r["points"], position=r["position"],
+                            file_date=r["file_date"]))
+    return out
+
+
 def simulate(feeds: dict[str, list[dict]]) -> dict[str, list[dict]]:
     dates = sorted({r["file_date"] for rows in feeds.values() for r in rows})
     results = race_results = d_stand = c_stand = calc = None
@@ -134,38 +170,10 @@ def simulate(feeds: dict[str, list[dict]]) -> dict[str, list[dict]]:
                     points=r["points"], fastest_lap=r["fastestLap"], time=r["time"],
                     file_date=d) for r in dedup(batch["results"])]
         results = merge_all(results, src, ["result_id", "race_id"])
-        races, circuits = batch["races"], batch["circuits"]
+        races = batch["races"]
         drivers, teams = batch["drivers"], batch["constructors"]
-
-        def name(dr):
-            n = dr["name"]
-            if n is None or n["forename"] is None or n["surname"] is None:
-                return None
-            return n["forename"] + " " + n["surname"]
-
         todays = [r for r in results if r["file_date"] == d]
-        rr_src = []
-        for r in todays:
-            for ra in races:
-                if ra["raceId"] != r["race_id"] or r["race_id"] is None:
-                    continue
-                for c in circuits:
-                    if c["circuitId"] != ra["circuitId"] or ra["circuitId"] is None:
-                        continue
-                    for dr in drivers:
-                        if dr["driverId"] != r["driver_id"] or r["driver_id"] is None:
-                            continue
-                        for t in teams:
-                            if t["constructorId"] != r["constructor_id"] or t["constructorId"] is None:
-                                continue
-                            rr_src.append(dict(
-                                race_id=r["race_id"], race_year=ra["year"], race_name=ra["name"],
-                                race_date=start_time(ra["date"], ra["time"]),
-                                circuit_location=c["location"], driver_name=name(dr),
-                                driver_number=dr["number"], driver_nationality=dr["nationality"],
-                                team=t["name"], grid=r["grid"], fastest_lap=r["fastest_lap"],
-                                race_time=r["time"], points=r["points"], position=r["position"],
-                                file_date=d))
+        rr_src = joined(todays, batch)
         try:
             race_results = merge_all(race_results, rr_src, ["driver_name", "race_id"])
             seasons = {r["race_year"] for r in race_results
@@ -207,7 +215,7 @@ def simulate(feeds: dict[str, list[dict]]) -> dict[str, list[dict]]:
             pass
     return {"results": results, "race_results": race_results or [],
             "driver_standings": d_stand or [], "constructor_standings": c_stand or [],
-            "calculated_race_results": calc or []}
+            "calculated_race_results": calc or [], "rebuilt": joined(results, batch)}
 
 
 def dominance(calc, entity, min_rows, years=None):

@@ -3,12 +3,14 @@ the batch pipeline."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from pitwall import jobs
 from tests import simulation as sim
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, norm
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
@@ -90,3 +92,14 @@ def test_affected_seasons(spark, case):
     exp = [tuple(r[c] for c in RR_COLS) for r in expected["race_results"]
            if r["race_year"] in seasons]
     assert_same_rows(jobs.affected_seasons(spark, folder).select(RR_COLS).collect(), exp)
+
+
+def test_drift(spark, case):
+    """Stored rows of the simulation against its processed tables joined row by row."""
+    folder, expected = case
+    columns = RR_COLS[:14]
+    stored = Counter(tuple(norm(r[c]) for c in columns) for r in expected["race_results"])
+    rebuilt = Counter(tuple(norm(r[c]) for c in columns) for r in expected["rebuilt"])
+    both = [(*k, stored[k], rebuilt[k]) for k in stored | rebuilt if stored[k] != rebuilt[k]]
+    assert both
+    assert_same_rows(jobs.presentation_drift(spark, folder).collect(), both)

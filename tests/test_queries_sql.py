@@ -46,6 +46,9 @@ CASES = [
     (jobs.pit_stop_summary, laps.PIT_STOP_SUMMARY_SQL, ()),
     (jobs.circuit_lap_records, laps.CIRCUIT_LAP_RECORDS_SQL, ()),
     (jobs.slow_lap_outliers, laps.SLOW_LAP_OUTLIERS_SQL, ()),
+    (jobs.stint_pace, laps.STINT_PACE_SQL, ()),
+    (jobs.pit_stop_ranking, laps.PIT_STOP_RANKING_SQL, ()),
+    (jobs.constructor_career_summary, careers.CONSTRUCTOR_CAREER_SUMMARY_SQL, ()),
 ]
 
 
