@@ -10,6 +10,7 @@ that build is shared by the jobs of one session over the same feed store.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from datetime import datetime, timedelta, timezone
 
@@ -54,8 +55,13 @@ _PLAN_OF = {"results": "results", "pit_stops": "pit_stops", "lap_times": "lap_ti
             "driver_standings": "presentation", "constructor_standings": "presentation"}
 
 
+# The feeds that the presentation tables and the scored results are made of. Others may lack a
+# batch, or have it rejected, without any effect on them.
+_SCORED_FEEDS = ("races", "constructors", "drivers", "results")
+_PRESENTATION_FEEDS = ("circuits", *_SCORED_FEEDS)
+
+
 def _run_plan(lake: Lakehouse, feeds: dict[str, DataFrame], plan: str) -> None:
-    dates = batch_dates(*feeds.values())
     if plan in ("results", "pit_stops", "lap_times", "qualifying"):
         for d in batch_dates(feeds[plan]):
             try:
@@ -66,25 +72,23 @@ def _run_plan(lake: Lakehouse, feeds: dict[str, DataFrame], plan: str) -> None:
         for name in ("circuits", "races", "constructors", "drivers"):
             load_feed_batch(lake, feeds[name], name, batch_dates(feeds[name])[-1], DATA_SOURCE)
     elif plan == "scored":
-        # The scored results depend only on results and the race, driver and team
-        # snapshots of each batch.
-        for d in dates:
-            run = pipeline.ingest_batch(lake, feeds, d, DATA_SOURCE,
-                                        names=("races", "constructors", "drivers", "results"))
-            if run.ok:
-                try:
+        used = {name: feeds[name] for name in _SCORED_FEEDS}
+        for d in batch_dates(*used.values()):
+            try:
+                if pipeline.ingest_batch(lake, used, d, DATA_SOURCE, names=_SCORED_FEEDS).ok:
                     pres.transform_calculated(lake, d)
-                except merges.DuplicateSourceKeyError:
-                    pass
+            except (merges.DuplicateSourceKeyError, pipeline.PartialBatchError):
+                pass  # that batch is rejected or incomplete; later ones still apply
     elif plan == "presentation":
-        # The presentation tables don't depend on the other facts, nor on their rejection.
-        for d in dates:
-            run = pipeline.ingest_batch(lake, feeds, d, DATA_SOURCE, names=(
-                "circuits", "races", "constructors", "drivers", "results"))
-            if run.ok:
-                pipeline.transform_batch(lake, feeds, d)
+        used = {name: feeds[name] for name in _PRESENTATION_FEEDS}
+        for d in batch_dates(*used.values()):
+            try:
+                if pipeline.ingest_batch(lake, used, d, DATA_SOURCE, names=_PRESENTATION_FEEDS).ok:
+                    pipeline.transform_batch(lake, used, d)
+            except pipeline.PartialBatchError:
+                pass  # later batches still apply
     else:
-        pipeline.process_batches(lake, feeds, dates, DATA_SOURCE)
+        pipeline.process_batches(lake, feeds, batch_dates(*feeds.values()), DATA_SOURCE)
 
 
 def loaded_lakehouse(spark: SparkSession, store: str, table: str = "all") -> Lakehouse:
@@ -345,10 +349,17 @@ def weekly_backfill(spark: SparkSession, store: str) -> DataFrame:
                                     SCHEDULE_INTERVAL, DATA_SOURCE)
 
 
+def catalog_prefix(store: str) -> str:
+    """The prefix of the catalog namespaces that hold a store's layers."""
+    return "pitwall_" + hashlib.sha256(store.rstrip("/").encode()).hexdigest()[:12]
+
+
 def full_reload(spark: SparkSession, store: str) -> DataFrame:
+    """Drop the store's processed and presentation namespaces with all their tables, if it was
+    loaded before, and rebuild them from every batch."""
     feeds = read_feeds(spark, store)
     lake = new_lakehouse(spark, "reload")
-    prefix = "f1_" + lake.root.rsplit("-", 1)[-1]
+    prefix = catalog_prefix(store)
     pipeline.full_reload(lake, feeds, DATA_SOURCE, catalog_prefix=prefix)
     # Counted through the catalog tables the reload registered.
     counts = None
@@ -407,7 +418,7 @@ def reload_partitions(spark: SparkSession, store: str) -> DataFrame:
 
     first, last = _first_and_last(spark, store)
     root = fresh_folder(spark, "reload-partitions")
-    prefix = "f1_" + root.rsplit("-", 1)[-1]
+    prefix = "pitwall_" + root.rsplit("-", 1)[-1]
     create_layers(spark, prefix, root)
     table = f"{namespace(prefix, 'processed')}.results_by_race"
     cols = FEEDS["results"].stored_schema.names

@@ -5,6 +5,7 @@ These keep what the scheduled pipelines do to the data, as plain function calls:
 - ``ingest_batch``: all eight feeds of one batch; a missing batch is a
   successful no-op, a partial batch fails before anything is written, and the
   feeds load independently (one feed's rejected merge does not stop the others).
+- ``load_landed_batch``: the same from the folder of raw files that the batch landed in.
 - ``transform_batch``: race_results, then both standings (only if race_results
   succeeded), and the scored results (independent of the others).
 - ``process_batch``: ingest, then transform only if ingestion succeeded.
@@ -18,6 +19,7 @@ These keep what the scheduled pipelines do to the data, as plain function calls:
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
@@ -31,7 +33,9 @@ from pitwall.operators.tables import Lakehouse, TableSpec, count_rows
 from pitwall.plans.ingestion import PROCESSED_TABLES, load_feed_batch
 from pitwall.plans import presentation as pres
 from pitwall.sources.catalog import create_layers, drop_layers, register_tables
+from pitwall.session import path_exists
 from pitwall.sources.feeds import FEEDS, batch_dates
+from pitwall.sources.files import read_feed_files
 
 log = logging.getLogger(__name__)
 
@@ -62,12 +66,10 @@ def feeds_present(feeds: dict[str, DataFrame], file_date: str) -> dict[str, bool
     return {name: name in found for name in feeds}
 
 
-def ingest_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str,
-                 data_source: str, names: tuple[str, ...] | None = None) -> BatchRun:
-    """Load all eight feeds of one batch (or only ``names``): replace the
-    dimensions, upsert the facts."""
+def _load_feeds(lake: Lakehouse, feeds: dict[str, DataFrame], present: dict[str, bool],
+                file_date: str, data_source: str, names: tuple[str, ...] | None = None) -> BatchRun:
+    """Load a batch of which each feed is present or not."""
     run = BatchRun(file_date)
-    present = feeds_present(feeds, file_date)
     if not any(present.values()):
         log.info("batch %s: no rows in any feed, nothing to do", file_date)
         return run
@@ -82,6 +84,55 @@ def ingest_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str,
     return run
 
 
+def ingest_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str,
+                 data_source: str, names: tuple[str, ...] | None = None) -> BatchRun:
+    """Load all eight feeds of one batch (or only ``names``): replace the
+    dimensions, upsert the facts."""
+    return _load_feeds(lake, feeds, feeds_present(feeds, file_date), file_date, data_source, names)
+
+
+def load_landed_batch(lake: Lakehouse, landing_root: str, file_date: str,
+                      data_source: str) -> BatchRun:
+    """Load one batch from ``<landing_root>/<file_date>/<feed>``, raw files in the feeds' layouts.
+
+    Only that folder is read. Rows get the given date and source label. A missing folder
+    changes nothing; one that lacks a feed raises ``PartialBatchError`` before anything is written.
+    """
+    spark, folder = lake.spark, f"{landing_root.rstrip('/')}/{file_date}"
+    present = {name: path_exists(spark, f"{folder}/{name}") for name in FEEDS}
+    if path_exists(spark, folder) and not any(present.values()):
+        raise PartialBatchError(f"batch {file_date} has a folder without feeds")
+    feeds = {name: read_feed_files(spark, FEEDS[name], f"{folder}/{name}")
+             .withColumn("file_date", F.lit(file_date)) for name, found in present.items() if found}
+    return _load_feeds(lake, feeds, present, file_date, data_source)
+
+
+def load_landed_batches(lake: Lakehouse, landing_root: str, file_dates: list[str],
+                        data_source: str) -> list[BatchRun]:
+    """``load_landed_batch`` for several dates, oldest first; an incomplete one doesn't stop the
+    later ones."""
+    return [_or_incomplete(load_landed_batch, lake, landing_root, d, data_source) for d in sorted(file_dates)]
+
+
+def _or_incomplete(step: Callable[..., BatchRun], lake: Lakehouse, source, file_date: str,
+                   *args) -> BatchRun:
+    """The step's run; for an incomplete batch, which changes nothing, one that says so."""
+    try:
+        return step(lake, source, file_date, *args)
+    except PartialBatchError as err:
+        log.warning("%s", err)
+        return BatchRun(file_date, failed={"batch": str(err)})
+
+
+def loaded_batches(lake: Lakehouse) -> DataFrame:
+    """Which batches the processed tables hold rows of: feed, file_date, data_source, table_rows."""
+    found = None
+    for name, spec in PROCESSED_TABLES.items():
+        part = lake.read(spec).select(F.lit(name).alias("feed"), "file_date", "data_source")
+        found = part if found is None else found.unionByName(part)
+    return found.groupBy("feed", "file_date", "data_source").agg(F.count(F.lit(1)).alias("table_rows"))
+
+
 def _run_side_by_side(steps: dict, file_date: str) -> dict[str, str]:
     """Run independent steps from concurrent threads; a rejected merge is recorded
     for its step, any other error is raised once all steps finished."""
@@ -144,7 +195,8 @@ def process_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str,
 
 def process_batches(lake: Lakehouse, feeds: dict[str, DataFrame], dates: list[str],
                     data_source: str) -> list[BatchRun]:
-    return [process_batch(lake, feeds, d, data_source) for d in sorted(dates)]
+    """Process batches oldest first; an incomplete one is skipped as failed."""
+    return [_or_incomplete(process_batch, lake, feeds, d, data_source) for d in sorted(dates)]
 
 
 def all_tables() -> list[TableSpec]:
@@ -189,7 +241,7 @@ def weekly_backfill(lake: Lakehouse, feeds: dict[str, DataFrame], start: datetim
     for label in weekly_windows(start, end, interval):
         if label in done:
             continue
-        run = process_batch(lake.for_load(f"backfill-{label}"), feeds, label, data_source)
+        run = _or_incomplete(process_batch, lake.for_load(f"backfill-{label}"), feeds, label, data_source)
         counts = {r.table_name: r.table_rows for r in count_rows(
             lake, [PROCESSED_TABLES["results"], pres.RACE_RESULTS,
                    pres.CALCULATED_RACE_RESULTS]).collect()}

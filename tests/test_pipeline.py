@@ -14,7 +14,8 @@ from pitwall.plans import pipeline
 from pitwall.plans import presentation as pres
 from pitwall.plans.ingestion import PROCESSED_TABLES, read_processed
 from pitwall.session import fresh_folder
-from pitwall.sources.feeds import read_feeds
+from pitwall.sources.feeds import FEEDS, batch_rows, read_feeds
+from pitwall.sources.files import write_feed_files
 from tests.compare import assert_same_rows
 
 START = datetime(2021, 3, 14, 22, 0, tzinfo=timezone.utc)
@@ -169,3 +170,48 @@ def test_new_batches_show_in_a_running_session(spark, odd_dir, tmp_path):
      .withColumn("file_date", F.lit("2021-05-02")).write.mode("append")
      .parquet(str(store / "results.parquet")))
     assert total() == before + 1
+
+
+def test_landed_folders_load_like_feed_rows(spark, small_dir):
+    feeds = read_feeds(spark, small_dir)
+    root = fresh_folder(spark, "landing-test")
+    dates = ["2021-03-21", "2021-03-28", "2021-04-18"]
+    for name, feed in feeds.items():
+        for d in dates:
+            if (name, d) != ("qualifying", "2021-03-28"):  # this folder lacks a feed
+                write_feed_files(FEEDS[name], batch_rows(feed, d), f"{root}/{d}/{name}")
+    lake, other = (Lakehouse(spark, fresh_folder(spark, "landed-test"), datetime(2021, 5, 1)) for _ in range(2))
+    runs = pipeline.load_landed_batches(lake, root, [*dates, "2021-04-04"], "folder")
+    assert [(r.file_date, r.loaded, bool(r.failed)) for r in runs] == [
+        ("2021-03-21", True, False), ("2021-03-28", False, True), ("2021-04-04", False, False),
+        ("2021-04-18", True, False)]
+    for d in (dates[0], dates[2]):
+        pipeline.ingest_batch(other, feeds, d, "folder")
+    for name, spec in PROCESSED_TABLES.items():
+        assert lake.read(spec).exceptAll(other.read(spec)).isEmpty(), name
+        assert other.read(spec).exceptAll(lake.read(spec)).isEmpty(), name
+    assert {(r.file_date, r.data_source) for r in pipeline.loaded_batches(lake).collect()} == {
+        (d, "folder") for d in (dates[0], dates[2])}
+
+
+def test_standings_survive_a_batch_without_an_unrelated_feed(spark, small_dir, tmp_path):
+    store = tmp_path / "store"
+    store.mkdir()
+    for name in FEEDS:
+        (store / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+    (store / "pit_stops.parquet").unlink()
+    spark.read.parquet(f"{small_dir}/pit_stops.parquet").where("file_date <> '2021-03-28'").write.parquet(
+        str(store / "pit_stops.parquet"))
+    for job in (jobs.driver_standings, jobs.dominant_drivers):
+        assert_same_rows(job(spark, str(store)).collect(), job(spark, small_dir).collect())
+    lake = Lakehouse(spark, fresh_folder(spark, "incomplete-test"))
+    runs = pipeline.process_batches(lake, read_feeds(spark, str(store)), ["2021-03-21", "2021-03-28"], "test")
+    assert [r.loaded for r in runs] == [True, False] and runs[1].failed
+
+
+def test_reload_drops_the_tables_of_loaded_layers(spark, small_dir):
+    counts = jobs.full_reload(spark, small_dir).collect()
+    layer = f"{jobs.catalog_prefix(small_dir)}_presentation"
+    spark.sql(f"CREATE TABLE {layer}.left_over USING parquet AS SELECT 1 AS x")
+    assert_same_rows(jobs.full_reload(spark, small_dir).collect(), counts)
+    assert {r.tableName for r in spark.sql(f"SHOW TABLES IN {layer}").collect()} == set(pres.PRESENTATION_TABLES)
