@@ -381,6 +381,14 @@ def replay_batch(spark: SparkSession, store: str, file_date: str = "2021-03-28")
     return read_processed(lake, "results")
 
 
+def rollback_batch(spark: SparkSession, store: str, file_date: str | None = None) -> DataFrame:
+    """Driver standings after one batch, by default the latest, was taken back."""
+    from pitwall.plans.rollback import rollback_batch as roll_back
+    feeds = read_feeds(spark, store)
+    file_date = file_date or batch_dates(*feeds.values())[-1]
+    return roll_back(loaded_lakehouse(spark, store), feeds, file_date, DATA_SOURCE).read(pres.DRIVER_STANDINGS)
+
+
 # -- audits ----------------------------------------------------------------------
 
 def audit_rows_per_race(spark: SparkSession, store: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pitwall.plans.ingestion import PROCESSED_TABLES, load_feed_batch
 from pitwall.plans import presentation as pres
 from pitwall.sources.catalog import create_layers, drop_layers, register_tables
 from pitwall.session import path_exists
-from pitwall.sources.feeds import FEEDS, batch_dates
+from pitwall.sources.feeds import FACT_FEEDS, FEEDS, batch_dates
 from pitwall.sources.files import read_feed_files
 
 log = logging.getLogger(__name__)
@@ -85,10 +85,20 @@ def _load_feeds(lake: Lakehouse, feeds: dict[str, DataFrame], present: dict[str,
 
 
 def ingest_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str,
-                 data_source: str, names: tuple[str, ...] | None = None) -> BatchRun:
+                 data_source: str, names: tuple[str, ...] | None = None,
+                 races: DataFrame | None = None) -> BatchRun:
     """Load all eight feeds of one batch (or only ``names``): replace the
-    dimensions, upsert the facts."""
-    return _load_feeds(lake, feeds, feeds_present(feeds, file_date), file_date, data_source, names)
+    dimensions, upsert the facts (or only those of ``races``, a table of race_id)."""
+    present = feeds_present(feeds, file_date)
+    if races is not None:
+        feeds = {name: of_races(feed, "raceId", races) if name in FACT_FEEDS else feed
+                 for name, feed in feeds.items()}
+    return _load_feeds(lake, feeds, present, file_date, data_source, names)
+
+
+def of_races(rows: DataFrame, column: str, races: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose race is in ``races`` (or, with "left_anti", isn't); null is a race, too."""
+    return rows.join(races, rows[column].eqNullSafe(races["race_id"]), how)
 
 
 def load_landed_batch(lake: Lakehouse, landing_root: str, file_date: str,
@@ -184,9 +194,9 @@ def transform_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str
 
 
 def process_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str,
-                  data_source: str) -> BatchRun:
-    """Ingest one batch, then transform it only if ingestion succeeded."""
-    run = ingest_batch(lake, feeds, file_date, data_source)
+                  data_source: str, races: DataFrame | None = None) -> BatchRun:
+    """Ingest one batch (or only its facts of ``races``), then transform it only if ingestion succeeded."""
+    run = ingest_batch(lake, feeds, file_date, data_source, races=races)
     if run.ok:
         t = transform_batch(lake, feeds, file_date)
         run.failed.update(t.failed)
@@ -194,9 +204,9 @@ def process_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str,
 
 
 def process_batches(lake: Lakehouse, feeds: dict[str, DataFrame], dates: list[str],
-                    data_source: str) -> list[BatchRun]:
+                    data_source: str, races: DataFrame | None = None) -> list[BatchRun]:
     """Process batches oldest first; an incomplete one is skipped as failed."""
-    return [_or_incomplete(process_batch, lake, feeds, d, data_source) for d in sorted(dates)]
+    return [_or_incomplete(process_batch, lake, feeds, d, data_source, races) for d in sorted(dates)]
 
 
 def all_tables() -> list[TableSpec]:
