@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 from pitwall.llm.storage import read_table
 
 CHAIN_WORDS = 2
+#: Text that a task compares, on average.
+TASK_BYTES = 64_000_000
 # The most frequent words of English, German, French and Spanish.
 ANCHORS = frozenset("""
 the of and to in a is that for it was on are with be at this from by
@@ -78,7 +80,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     first), then by the text's hash.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES)
     key = F.coalesce("doc_id", F.lit(-(1 << 63)))
     steps = [k / (4 * parts) for k in range(1, 4 * parts)]
     bounds = np.unique(docs.agg(F.percentile_approx(key, steps, 100 * parts)).first()[0] or [0])

@@ -25,8 +25,8 @@ MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 #: Running sums over a source are made per slice of this many, then over slices.
 SLICES = 4096
-#: Multipliers of the permutations; primes, of which one at least doesn't divide a block count.
-PRIMES = (1000003, 1000033, 1000037, 1000039)
+#: Steps after which a permutation's walk has surely come back, but for a chance of 2^-64.
+WALK_STEPS = 64
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -86,6 +86,41 @@ def pack(docs: DataFrame, seed: int = 0) -> DataFrame:
     return stored(packed.drop("mixed"), "mix-packed")
 
 
+def permuted(number: Column, count: Column, key: Column) -> Column:
+    """Where a pseudorandom permutation of 0 to count - 1, chosen by the key, sends a number.
+
+    A Feistel network of hashes permutes the numbers of as many bits as count - 1 has. Where it
+    leads beyond the count, it is applied again, until it comes back.
+    """
+    bits = F.when(count > 1, F.length(F.bin(count - 1))).otherwise(0)
+    low_bits = F.floor(bits / 2)
+
+    def mask(n: Column) -> Column:
+        return F.pow(F.lit(2.0), n).cast("long") - 1
+
+    def mixed(x: Column) -> Column:
+        low, high = x.bitwiseAND(mask(low_bits)), F.floor(x / F.pow(F.lit(2.0), low_bits)).cast("long")
+        for turn in range(3):
+            if turn % 2:
+                high = high.bitwiseXOR(F.xxhash64(low, key, F.lit(turn)).bitwiseAND(mask(bits - low_bits)))
+            else:
+                low = low.bitwiseXOR(F.xxhash64(high, key, F.lit(turn)).bitwiseAND(mask(low_bits)))
+        return high * (mask(low_bits) + 1) + low
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(WALK_STEPS)), mixed(number),
+                       lambda x, _: F.when(x < count, x).otherwise(mixed(x)))
+
+
+def numbered(rows: DataFrame, count: Column, name: str) -> DataFrame:
+    """The rows once for each number from 0 to count - 1, in two steps, so that no array grows
+    with the count beyond its root."""
+    part = F.explode(F.expr(f"sequence(0L, (__count - 1) div {SLICES})"))
+    return (rows.withColumn("__count", count.cast("long")).where("__count > 0").withColumn("__part", part)
+            .withColumn(name, F.explode(F.expr(
+                f"sequence(__part * {SLICES}, least((__part + 1) * {SLICES}, __count) - 1)")))
+            .drop("__count", "__part"))
+
+
 def draw_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix as rows (shard, slot, source_key, block): which block of which source
     fills each place. A source fills as many places as its target has blocks of its mean
@@ -98,23 +133,20 @@ def draw_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS
               .withColumn("places", F.greatest(places, F.lit(1)))
               .withColumn("whole", F.expr(f"places div {shards}"))
               .withColumn("left", F.expr(f"places % {shards}")))
-    base = shares.where("whole > 0").select(
-        "source_key", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
-        .alias("shard"), F.col("whole").alias("taken"))
-    drawn = (shares.where("left > 0")
-             .select("source_key", F.explode(F.expr("sequence(1, left)")).alias("draw"))
+    base = numbered(shares.where("whole > 0"), F.lit(shards), "shard").select(
+        "source_key", "shard", F.col("whole").alias("taken"))
+    drawn = (numbered(shares, F.col("left"), "draw")
              .select("source_key", F.pmod(F.xxhash64("source_key", "draw", F.lit(seed)), F.lit(shards))
                      .alias("shard"), F.lit(1).cast("long").alias("taken")))
     counts = base.unionByName(drawn).groupBy("source_key", "shard").agg(F.sum("taken").alias("taken"))
     counts = with_start(counts, F.expr(f"shard div {SLICES}"), ["shard"], "taken")
-    prime = F.filter(F.array(*map(F.lit, PRIMES)), lambda p: F.col("blocks") % p != 0)[0]
+    # Once all blocks of a source are used, they come again in another order.
+    order = F.struct("source_key", F.expr("slot div blocks"), F.lit(seed))
     return (counts.join(shares.select("source_key", "blocks"), "source_key")
-            .withColumn("prime", prime)
-            .select("source_key", "shard", "blocks", "prime",
+            .select("source_key", "shard", "blocks",
                     F.explode(F.expr("sequence(start, start + taken - 1)")).alias("slot"))
             .select("shard", "slot", "source_key",
-                    ((F.col("slot") % F.col("blocks") + seed) * F.col("prime") % F.col("blocks"))
-                    .alias("block")))
+                    permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), order).alias("block")))
 
 
 def mix_spans(packed: DataFrame, targets: DataFrame, seed: int = 0,

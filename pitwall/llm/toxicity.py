@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from pitwall.llm.storage import read_table, stored
 
-#: The model is fitted on this many labelled documents at most, chosen by hash.
+#: The model is fitted on about this many labelled documents at most, chosen by hash.
 FIT_DOCUMENTS = 20_000
 STEM_LETTERS = 5
 #: Share of toxic documents assumed for a word never seen, and how many documents that counts for.
@@ -141,9 +141,10 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> t
     with several labels is toxic if one says so. Without both kinds of documents every
     text gets the same low score.
     """
-    chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
-              .agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
+    known = labels.where("doc_id is not null and toxic is not null")
+    share = documents / max(1, known.count())
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < min(1 << 30, int(share * (1 << 30)))
+    chosen = known.where(drawn).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                     .select("text", "toxic"), "toxicity-sample")
 

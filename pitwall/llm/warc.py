@@ -27,8 +27,9 @@ LEAST_REVISIT_BYTES = 100
 ARCHIVE_RECORDS = 2000
 #: Index entries per merged range, roughly.
 RANGE_ENTRIES = 50_000
-#: Keys drawn to choose where ranges begin.
+#: Keys drawn to choose where ranges begin: so many on average, or a few for each range if that is more.
 RANGE_SAMPLE = 20_000
+RANGE_KEYS = 4
 ENTRY = ("url_key string, captured_at string, page_id long, payload_bytes long, "
          "payload_digest string, record_type string, refers_to long")
 _NAMES = [field.split()[0] for field in ENTRY.split(", ")]
@@ -167,14 +168,15 @@ def merge_runs(entries: DataFrame) -> DataFrame:
     """All index entries with the range they fall in and their place in it.
 
     Order is by url_key, captured_at and page_id (null first). The first entries of the
-    ranges are chosen from a bounded sample; equal keys are told apart by time and page,
+    ranges are chosen from a small sample; equal keys are told apart by time and page,
     so one URL's captures can span ranges.
     """
     order = F.struct(F.encode("url_key", "utf-8").alias("url_key"), "captured_at",
                      F.coalesce("page_id", F.lit(-(1 << 63))).alias("page"))
     rows = entries.count()
-    sample = (entries.select(order.alias("key")).orderBy(F.xxhash64("key")).limit(RANGE_SAMPLE)
-              .collect())
+    share = max(RANGE_SAMPLE / max(1, rows), RANGE_KEYS / RANGE_ENTRIES)
+    drawn = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = entries.select(order.alias("key")).where(drawn).collect()
     keys = sorted(tuple(bytes(x) if isinstance(x, bytearray) else x for x in r.key) for r in sample)
     step = max(1, len(keys) * RANGE_ENTRIES // max(1, rows))
     bounds = keys[step::step]
