@@ -95,8 +95,10 @@ class Lexicon:
         return weight if weight >= LEAST_WEIGHT else 0.0
 
 
-def clause_weight(words: list[str], weight_of: Callable[[str], float]) -> float:
-    """What the composed machine adds up over one clause."""
+def clause_weight(words: list[str], weight_of: Callable[[str], float],
+                  largest: dict[str, float] | None = None) -> float:
+    """What the composed machine adds up over one clause. ``largest`` collects the most that
+    each insult has counted for in a clause."""
     state, total = START, 0.0
     for word in words:
         weight = weight_of(word)
@@ -104,21 +106,24 @@ def clause_weight(words: list[str], weight_of: Callable[[str], float]) -> float:
         if kind:
             state, factor, added = MACHINE[state, kind]
             total += weight * factor + added
+            if weight and largest is not None:
+                largest[word] = max(largest.get(word, 0.0), weight * factor)
     return total
 
 
 def features(text: str | None, lexicon: Lexicon, own: tuple[int, int] = (0, 0)) -> list[float]:
-    """Sum and number of matched clauses' weights, damped, and their density."""
+    """The weights of matched clauses, damped: their sum, what the different insults in them
+    count for at most, the number of these, and the sum for the length of the text."""
     words = words_of(text or "")
     insults = {w: x for w in set(words)
                if (w in lexicon.words or w[:STEM_LETTERS] in lexicon.stems)
                and (x := lexicon.weight(w, own))}
-    weights = []
+    weights, largest = [], {}
     if insults or not _CLASS_OF.keys().isdisjoint(words):
         clauses = map(words_of, _CLAUSE.split(text))
-        weights = [x for c in clauses if (x := clause_weight(c, lambda w: insults.get(w, 0.0)))]
+        weights = [x for c in clauses if (x := clause_weight(c, lambda w: insults.get(w, 0.0), largest))]
     total = sum(weights)
-    return [math.log1p(total), math.log1p(sum(insults.values())), math.log1p(len(insults)),
+    return [math.log1p(total), math.log1p(sum(largest.values())), math.log1p(len(largest)),
             math.sqrt(total / (len(words) + 20))]
 
 
