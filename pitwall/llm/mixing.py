@@ -89,26 +89,24 @@ def pack(docs: DataFrame, seed: int = 0) -> DataFrame:
 def permuted(number: Column, count: Column, key: Column) -> Column:
     """Where a pseudorandom permutation of 0 to count - 1, chosen by the key, sends a number.
 
-    A Feistel network of hashes permutes the numbers of as many bits as count - 1 has. Where it
-    leads beyond the count, it is applied again, until it comes back.
+    A Feistel network of hashes permutes the cells of a table with about as many rows as columns
+    and at most one row more than the count needs. Where it leads beyond the count, which is
+    rare, it is applied again until it comes back.
     """
-    bits = F.when(count > 1, F.length(F.bin(count - 1))).otherwise(0)
-    low_bits = F.floor(bits / 2)
-
-    def mask(n: Column) -> Column:
-        return F.pow(F.lit(2.0), n).cast("long") - 1
+    width = F.ceil(F.sqrt(count.cast("double")))
+    height = F.ceil(count / width)
 
     def mixed(x: Column) -> Column:
-        low, high = x.bitwiseAND(mask(low_bits)), F.floor(x / F.pow(F.lit(2.0), low_bits)).cast("long")
-        for turn in range(3):
-            if turn % 2:
-                high = high.bitwiseXOR(F.xxhash64(low, key, F.lit(turn)).bitwiseAND(mask(bits - low_bits)))
-            else:
-                low = low.bitwiseXOR(F.xxhash64(high, key, F.lit(turn)).bitwiseAND(mask(low_bits)))
-        return high * (mask(low_bits) + 1) + low
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(WALK_STEPS)), mixed(number),
+        row, column = F.floor(x / width), x % width
+        column = (column + F.pmod(F.xxhash64(row, key, F.lit(0)), width)) % width
+        row = (row + F.pmod(F.xxhash64(column, key, F.lit(1)), height)) % height
+        column = (column + F.pmod(F.xxhash64(row, key, F.lit(2)), width)) % width
+        return row * width + column
+
+    first = mixed(number)
+    walk = F.aggregate(F.sequence(F.lit(1), F.lit(WALK_STEPS)), first,
                        lambda x, _: F.when(x < count, x).otherwise(mixed(x)))
+    return F.when(first < count, first).otherwise(walk)
 
 
 def numbered(rows: DataFrame, count: Column, name: str) -> DataFrame:
@@ -142,7 +140,9 @@ def draw_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS
     counts = with_start(counts, F.expr(f"shard div {SLICES}"), ["shard"], "taken")
     # Once all blocks of a source are used, they come again in another order.
     order = F.struct("source_key", F.expr("slot div blocks"), F.lit(seed))
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (counts.join(shares.select("source_key", "blocks"), "source_key")
+            .repartition(tasks, "source_key", "shard")  # few rows, but each becomes many
             .select("source_key", "shard", "blocks",
                     F.explode(F.expr("sequence(start, start + taken - 1)")).alias("slot"))
             .select("shard", "slot", "source_key",
