@@ -76,7 +76,7 @@ def _run_plan(lake: Lakehouse, feeds: dict[str, DataFrame], plan: str) -> None:
         for d in batch_dates(*used.values()):
             try:
                 if pipeline.ingest_batch(lake, used, d, DATA_SOURCE, names=_SCORED_FEEDS).ok:
-                    pres.transform_calculated(lake, d)
+                    pres.transform_calculated(lake, d, pres.race_blocks(batch_rows(feeds["results"], d)))
             except (merges.DuplicateSourceKeyError, pipeline.PartialBatchError):
                 pass  # that batch is rejected or incomplete; later ones still apply
     elif plan == "presentation":
@@ -430,7 +430,8 @@ def reload_partitions(spark: SparkSession, store: str) -> DataFrame:
     create_layers(spark, prefix, root)
     table = f"{namespace(prefix, 'processed')}.results_by_race"
     cols = FEEDS["results"].stored_schema.names
-    first.write.mode("overwrite").format("parquet").partitionBy("raceId").saveAsTable(table)
+    (first.hint("rebalance", "raceId").write.mode("overwrite").format("parquet").partitionBy("raceId")
+     .saveAsTable(table))
     drop_partitions_and_append(spark, table, last, "raceId")
     return spark.table(table).select(cols)
 

@@ -61,10 +61,15 @@ class TableSpec:
         return T.StructType(self.schema.fields + hidden)
 
 
+def block_of(ids: Column) -> Column:
+    """Range block of an id: new ids land in the newest blocks, so a batch rewrites few
+    partitions."""
+    return F.floor(ids / BLOCK_IDS).cast("long")
+
+
 def id_block(column: str) -> Callable[[], Column]:
-    """Range block of an id column: new ids land in the newest blocks, so a batch
-    rewrites few partitions."""
-    return lambda: F.floor(F.col(column) / BLOCK_IDS).cast("long")
+    """``block_of`` a column, as the derived partition of a table."""
+    return lambda: block_of(F.col(column))
 
 
 race_block = id_block("race_id")

@@ -34,7 +34,7 @@ from pitwall.plans.ingestion import PROCESSED_TABLES, load_feed_batch
 from pitwall.plans import presentation as pres
 from pitwall.sources.catalog import create_layers, drop_layers, register_tables
 from pitwall.session import path_exists
-from pitwall.sources.feeds import FACT_FEEDS, FEEDS, batch_dates
+from pitwall.sources.feeds import FACT_FEEDS, FEEDS, batch_dates, batch_rows
 from pitwall.sources.files import read_feed_files
 
 log = logging.getLogger(__name__)
@@ -173,10 +173,11 @@ def transform_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str
     if not any(feeds_present(feeds, file_date).values()):
         return run
     run.loaded = True
+    blocks = pres.race_blocks(batch_rows(feeds["results"], file_date))
 
     def results_then_standings() -> None:
         try:
-            pres.transform_race_results(lake, file_date)
+            pres.transform_race_results(lake, file_date, blocks)
         except DuplicateSourceKeyError as err:
             log.warning("batch %s of race_results rejected: %s", file_date, err)
             run.failed["race_results"] = str(err)
@@ -188,7 +189,7 @@ def transform_batch(lake: Lakehouse, feeds: dict[str, DataFrame], file_date: str
 
     run.failed.update(_run_side_by_side({
         "race_results": results_then_standings,
-        "calculated_race_results": lambda: pres.transform_calculated(lake, file_date)},
+        "calculated_race_results": lambda: pres.transform_calculated(lake, file_date, blocks)},
         file_date))
     return run
 

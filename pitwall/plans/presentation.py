@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from pitwall.functions.columns import position_score
 from pitwall.operators.merge import merge_update, upsert
 from pitwall.operators.ranking import rank_within
-from pitwall.operators.tables import PRESENTATION, Lakehouse, TableSpec, race_block
-from pitwall.plans.ingestion import read_processed
+from pitwall.operators.tables import PRESENTATION, Lakehouse, TableSpec, block_of, race_block
+from pitwall.plans.ingestion import PROCESSED_TABLES, read_processed
 
 L, I, S, D, F_, TS = (T.LongType(), T.IntegerType(), T.StringType(), T.DoubleType(),
                       T.FloatType(), T.TimestampType())
@@ -62,9 +62,24 @@ PRESENTATION_TABLES = {t.name: t for t in (RACE_RESULTS, DRIVER_STANDINGS,
                                            CONSTRUCTOR_STANDINGS, CALCULATED_RACE_RESULTS)}
 
 
-def batch_results(lake: Lakehouse, file_date: str) -> DataFrame:
-    """Processed results last written by one batch."""
-    return read_processed(lake, "results").where(F.col("file_date") == F.lit(file_date))
+def race_blocks(batch: DataFrame) -> list[int | None]:
+    """The blocks of races that a batch of the results feed holds (a few values per batch)."""
+    block = block_of(F.col("raceId")).alias("block")
+    return [r.block for r in batch.select(block).distinct().collect()]
+
+
+def batch_results(lake: Lakehouse, file_date: str, blocks: list[int | None] | None = None) -> DataFrame:
+    """Processed results last written by one batch. With ``blocks``, those that the batch holds,
+    only their folders are read."""
+    spec = PROCESSED_TABLES["results"]
+    if blocks is None or not lake.exists(spec):
+        rows = read_processed(lake, "results")
+    else:
+        known = [b for b in blocks if b is not None]
+        held = F.col(spec.partition).isin(known) if known else F.lit(False)
+        rows = lake.read_stored(spec).where(
+            held | F.col(spec.partition).isNull() if None in blocks else held).select(spec.columns)
+    return rows.where(F.col("file_date") == F.lit(file_date))
 
 
 def joined_race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
@@ -85,8 +100,8 @@ def joined_race_results(results: DataFrame, races: DataFrame, circuits: DataFram
             .join(team_info, "constructor_id"))
 
 
-def race_results_source(lake: Lakehouse, file_date: str) -> DataFrame:
-    joined = joined_race_results(batch_results(lake, file_date),
+def race_results_source(lake: Lakehouse, file_date: str, blocks: list[int | None] | None = None) -> DataFrame:
+    joined = joined_race_results(batch_results(lake, file_date, blocks),
                                  read_processed(lake, "races"),
                                  read_processed(lake, "circuits"),
                                  read_processed(lake, "drivers"),
@@ -108,8 +123,8 @@ def presentation_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
             .where("stored_rows <> rebuilt_rows"))
 
 
-def transform_race_results(lake: Lakehouse, file_date: str) -> None:
-    upsert(lake, RACE_RESULTS, race_results_source(lake, file_date),
+def transform_race_results(lake: Lakehouse, file_date: str, blocks: list[int | None] | None = None) -> None:
+    upsert(lake, RACE_RESULTS, race_results_source(lake, file_date, blocks),
            ["driver_name", "race_id"])
 
 
@@ -178,16 +193,16 @@ def scored_finishes(results: DataFrame, races: DataFrame, drivers: DataFrame,
                       position_score(F.col("position")).alias("calculated_points"))
 
 
-def calculated_source(lake: Lakehouse, file_date: str) -> DataFrame:
+def calculated_source(lake: Lakehouse, file_date: str, blocks: list[int | None] | None = None) -> DataFrame:
     """The rows one batch stages for merging into calculated_race_results."""
-    scored = scored_finishes(batch_results(lake, file_date), read_processed(lake, "races"),
+    scored = scored_finishes(batch_results(lake, file_date, blocks), read_processed(lake, "races"),
                              read_processed(lake, "drivers"),
                              read_processed(lake, "constructors"))
     return scored.select(*scored.columns, F.lit(None).cast("timestamp").alias("created_date"),
                          F.lit(None).cast("timestamp").alias("updated_date"))
 
 
-def transform_calculated(lake: Lakehouse, file_date: str) -> None:
-    merge_update(lake, CALCULATED_RACE_RESULTS, calculated_source(lake, file_date),
+def transform_calculated(lake: Lakehouse, file_date: str, blocks: list[int | None] | None = None) -> None:
+    merge_update(lake, CALCULATED_RACE_RESULTS, calculated_source(lake, file_date, blocks),
                  ["driver_id", "race_id"], ["position", "points", "calculated_points"],
                  updated_col="updated_date", created_col="created_date")

@@ -3,6 +3,7 @@ restart, full reload, replay."""
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -215,3 +216,15 @@ def test_reload_drops_the_tables_of_loaded_layers(spark, small_dir):
     spark.sql(f"CREATE TABLE {layer}.left_over USING parquet AS SELECT 1 AS x")
     assert_same_rows(jobs.full_reload(spark, small_dir).collect(), counts)
     assert {r.tableName for r in spark.sql(f"SHOW TABLES IN {layer}").collect()} == set(pres.PRESENTATION_TABLES)
+
+
+def test_transforms_read_only_the_blocks_of_their_batch(spark, small_dir):
+    feeds = read_feeds(spark, small_dir)
+    lake = Lakehouse(spark, fresh_folder(spark, "pruning-test"))
+    for d in ("2021-03-21", "2021-03-28"):
+        pipeline.ingest_batch(lake, feeds, d, "test")
+    blocks = pres.race_blocks(batch_rows(feeds["results"], "2021-03-28"))
+    pruned, whole = pres.batch_results(lake, "2021-03-28", blocks), pres.batch_results(lake, "2021-03-28")
+    assert_same_rows(pruned.collect(), whole.collect())
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*race_block", plan)
