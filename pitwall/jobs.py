@@ -585,6 +585,16 @@ def pit_stop_ranking(spark: SparkSession, store: str) -> DataFrame:
     return ranking(*_tables(spark, store, "pit_stops", "results", "races", "constructors"))
 
 
+def race_trace(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.strategy import race_trace as trace
+    return trace(*_tables(spark, store, "lap_times"))
+
+
+def safety_car_periods(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.strategy import safety_car_periods as periods
+    return periods(*_tables(spark, store, "lap_times"))
+
+
 def circuit_lap_records(spark: SparkSession, store: str) -> DataFrame:
     from pitwall.plans.laps import circuit_lap_records as records
     return records(*_tables(spark, store, "lap_times", "races", "circuits"))
@@ -716,3 +726,29 @@ def standings_restatements(spark: SparkSession, store: str) -> DataFrame:
 def driver_car_split(spark: SparkSession, store: str) -> DataFrame:
     from pitwall.plans.seasons import driver_car_split as split
     return split(*_tables(spark, store, "results", "races"))
+
+
+def champions_by_points_system(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.seasons import champions_by_points_system as champions
+    return champions(*_tables(spark, store, "results", "races"))
+
+
+# -- race entries ------------------------------------------------------------------
+
+def prerace_features(spark: SparkSession, store: str) -> DataFrame:
+    """Write the training table of what was known before each race, and read it."""
+    from pitwall.plans.entries import prerace_features as features
+    known = features(*_tables(spark, store, "results", "races"))
+    lake = new_lakehouse(spark, "prerace-features")
+    table = TableSpec("prerace_features", "features", known.schema, partition="race_year")
+    lake.replace(table, known)
+    return lake.read(table)
+
+
+def race_reports(spark: SparkSession, store: str) -> DataFrame:
+    """Write one JSON document per race, and read the documents."""
+    from pitwall.plans.entries import race_reports as reports
+    documents = reports({name: processed(spark, store, name) for name in FEEDS})
+    folder = f"{fresh_folder(spark, 'race-reports')}/reports"
+    documents.write.json(folder)
+    return spark.read.schema(documents.schema).json(folder)

@@ -7,7 +7,7 @@ import math
 from pitwall import jobs
 from pitwall.plans.ingestion import (PROCESSED_LAP_TIMES_SQL, PROCESSED_RACES_SQL,
                                      PROCESSED_RESULTS_SQL)
-from pitwall.plans.laps import sample_laps
+from pitwall.plans.laps import frequent_drivers, sample_laps
 from tests.conftest import duck_over
 
 
@@ -60,6 +60,16 @@ def test_frequent_drivers(spark, odd_dir):
             assert abs(got[driver].share - got[driver].laps_estimate / total) < 1e-12
 
 
+def test_frequent_drivers_among_more_drivers_than_are_tracked(spark):
+    rare = spark.range(60_000).selectExpr("id + 100 AS driver_id")
+    often = spark.range(6_000).selectExpr("id % 4 AS driver_id")
+    unknown = spark.range(5_000).selectExpr("cast(null AS bigint) AS driver_id")
+    got = frequent_drivers(rare.union(often).union(unknown)).collect()
+    assert {r.driver_id for r in got} == {0, 1, 2, 3}
+    assert all(1500 <= r.laps_estimate <= 1571 for r in got)
+    assert frequent_drivers(rare.limit(0)).collect() == []
+
+
 def test_sample_is_stratified_reproducible_and_drawn_from_input(spark, odd_dir):
     first = jobs.sample_lap_times(spark, odd_dir, seed=5).collect()
     again = jobs.sample_lap_times(spark, odd_dir, seed=5).collect()

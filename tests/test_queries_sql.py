@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from pitwall import jobs
-from pitwall.plans import audits, careers, ingestion, laps
+from pitwall.plans import audits, careers, entries, ingestion, laps, seasons, strategy
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over
 
@@ -49,6 +49,11 @@ CASES = [
     (jobs.stint_pace, laps.STINT_PACE_SQL, ()),
     (jobs.pit_stop_ranking, laps.PIT_STOP_RANKING_SQL, ()),
     (jobs.constructor_career_summary, careers.CONSTRUCTOR_CAREER_SUMMARY_SQL, ()),
+    (jobs.race_trace, strategy.RACE_TRACE_SQL, ()),
+    (jobs.safety_car_periods, strategy.SAFETY_CAR_PERIODS_SQL, ()),
+    (jobs.champions_by_points_system, seasons.CHAMPIONS_BY_POINTS_SYSTEM_SQL, ()),
+    (jobs.prerace_features, entries.PRERACE_FEATURES_SQL, ()),
+    (jobs.race_reports, entries.RACE_REPORTS_SQL, ()),
 ]
 
 
