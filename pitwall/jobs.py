@@ -443,6 +443,11 @@ def validate_feeds(spark: SparkSession, store: str) -> DataFrame:
     return validate(read_feeds(spark, store))
 
 
+def batch_change_report(spark: SparkSession, store: str) -> DataFrame:
+    from pitwall.plans.changes import batch_change_report as report
+    return report(read_feeds(spark, store))
+
+
 def quarantine_bad_results(spark: SparkSession, store: str) -> DataFrame:
     from pitwall.plans.audits import flag_missing_required
     feed = read_feed(spark, store, "results")
