@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.llm.storage import read_table
+from pitwall.llm.storage import read_table, stored
 
 CHAIN_WORDS = 2
 #: Text that a task compares, on average.
@@ -155,6 +155,53 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                  "edited_fingerprint string, near_edited double, near_next double")
 
 
+def signature_sets(docs: DataFrame) -> DataFrame:
+    """One row (doc_id, set_id, chains) per document; equal fingerprints have the same set_id.
+    Null texts count as empty; repeated rows stay."""
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def chains_of(column: pa.Array) -> pa.Array:
+        return pa.array((sorted(spot_chains(t.as_py() or "")) for t in column), pa.list_(pa.int64()))
+
+    return docs.select("doc_id", chains_of("text").alias("chains")).select(
+        "doc_id", F.sha2(F.array_join("chains", " "), 256).alias("set_id"), "chains")
+
+
+def similar_fingerprints(sets: DataFrame, least: float = 0.8) -> DataFrame:
+    """Pairs (set_id, other_id, likeness) of different fingerprints that are at least ``least``
+    alike, each once.
+
+    ``sets`` holds ``signature_sets``; equal ones are compared as one. Sets are dealt out by length
+    class, as those more than one class apart can't be alike enough. Two sets that are must share
+    one of the few rarest chains of each, so only these are joined. Candidates are then compared
+    whole. The empty set is like no other.
+    """
+    spread = 1e-9  # against rounding at whole numbers
+    sets = stored(sets.where(F.size("chains") > 0).groupBy("set_id").agg(F.first("chains").alias("chains")),
+                  "signature-sets")
+    size = F.size("chains")
+    held = sets.select("set_id", size.alias("size"), F.explode("chains").alias("chain"))
+    rare = (held.join(held.groupBy("chain").count(), "chain").groupBy("set_id", "size")
+            .agg(F.array_sort(F.collect_list(F.struct("count", "chain"))).alias("ranked"))
+            .select("set_id", "size", F.floor(F.log("size") / -math.log(least) + spread).alias("class"),
+                    F.explode(F.slice("ranked.chain", F.lit(1), (F.col("size") + 1 - F.ceil(
+                        least * F.col("size") - spread)).cast("int"))).alias("chain")))
+    # Each set looks among the smaller ones of its own class and in the class below.
+    asking = rare.select(F.col("set_id").alias("other_id"), F.col("size").alias("other_size"), "chain",
+                         F.explode(F.array("class", F.col("class") - 1)).alias("class"))
+    smaller = F.struct("size", "set_id") < F.struct(F.col("other_size").alias("size"),
+                                                    F.col("other_id").alias("set_id"))
+    pairs = (rare.join(asking, ["class", "chain"])
+             .where(smaller & (F.col("size") >= least * F.col("other_size") - spread))
+             .select("set_id", "other_id").distinct())
+    common = F.size(F.array_intersect("chains", "other_chains"))
+    return (pairs.join(sets, "set_id")
+            .join(sets.select(F.col("set_id").alias("other_id"), F.col("chains").alias("other_chains")), "other_id")
+            .select("set_id", "other_id",
+                    (common / (size + F.size("other_chains") - common)).alias("likeness"))
+            .where(F.col("likeness") >= least))
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of the documents table, compared with edited texts and next documents."""
     return compare_with_edits(read_table(spark, folder, "documents"))

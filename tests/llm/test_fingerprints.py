@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 from hashlib import sha256
 
-from pitwall.llm.fingerprints import compare_with_edits, likeness, spot_chains
+from pitwall.llm.fingerprints import (compare_with_edits, likeness, signature_sets,
+                                      similar_fingerprints, spot_chains)
 
 
 def test_rows_in_order_with_their_edits(spark):
@@ -42,3 +43,26 @@ def test_length_classes_lose_no_likeness():
         b = frozenset(range(pick.randint(0, 9), pick.randint(0, 60)))
         whole = likeness(a, b)
         assert likeness(a, b, 0.8) in ((whole,) if whole >= 0.8 else (whole, 0.0))
+
+
+def test_similar_fingerprints_equal_a_comparison_of_all_pairs(spark):
+    pick = random.Random(9)
+    words = [f"{a}{b}" for a in "bcdfgklmn" for b in ("ana", "ero", "ist", "und", "olm")]
+    texts = [None, "", "the", "one of two", "the river stone"]
+    for _ in range(25):
+        base = " ".join(pick.choice(["the ", "of ", "", ""]) + pick.choice(words) for _ in range(pick.randint(4, 150)))
+        texts.append(base)
+        for _ in range(4):
+            changed = base.split()
+            for _ in range(pick.randint(0, 5)):
+                changed[pick.randrange(len(changed))] = pick.choice(words)
+            texts.append(" ".join(changed))
+    docs = spark.createDataFrame([(k // 2, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, size int")
+    for least in (0.5, 0.8):
+        sets = signature_sets(docs)
+        chains = {r.set_id: frozenset(r.chains) for r in sets.collect()}
+        got = {frozenset(r[:2]): r.likeness for r in similar_fingerprints(sets, least).collect()}
+        expected = {frozenset((a, b)): likeness(chains[a], chains[b]) for a in chains for b in chains
+                    if a < b and likeness(chains[a], chains[b]) >= least}
+        assert got == expected and expected
+    assert similar_fingerprints(signature_sets(docs.limit(0))).count() == 0
