@@ -713,7 +713,7 @@ def race_strength_model(spark: SparkSession, store: str) -> DataFrame:
 
 def lap_time_forecast(spark: SparkSession, store: str) -> DataFrame:
     from pitwall.plans.models import lap_time_forecast as forecast
-    return forecast(*_tables(spark, store, "lap_times", "pit_stops", "races"))
+    return forecast(*_tables(spark, store, "lap_times", "pit_stops", "results", "races"))
 
 
 # -- championships over time -----------------------------------------------------
