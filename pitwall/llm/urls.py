@@ -4,7 +4,8 @@ Each rule is a regular expression that needs some literal tokens in the URL. It
 filed under the rarest of them, counted over all URLs; a URL's own tokens fetch the
 rules filed under them, and only those run. Site rules (a host with its subdomains and
 a path prefix) come first, the longest that fits decides; failing these, general
-patterns for unwanted sites do; failing those, the URL is allowed.
+patterns for unwanted sites do; failing those, the URL is allowed. Long rule lists in the
+common filter syntax can be read from a table.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +55,39 @@ def host_word_rule(verdict: str, words: str) -> Rule:
                 tokens)
 
 
+def filter_rule(line: str) -> Rule | None:
+    """A general pattern from a line of a filter list; None for comments, headings and blanks.
+
+    ``||`` stands for the start of a host or of a part of it, ``|`` at the end for the end of the
+    path, ``*`` for anything and ``^`` for a separator or the end. ``@@`` makes an exception, which
+    allows. Letter case doesn't count. Lines with options or other anchors raise ValueError, as
+    they depend on more than host and path.
+    """
+    text = line.strip()
+    if not text or text[0] in "![":
+        return None
+    verdict, text = ("allow", text[2:]) if text.startswith("@@") else ("block", text)
+    starts, ends = text.startswith("||"), text.endswith("|")
+    body = text[2 * starts:len(text) - ends]
+    if not body or "$" in body or "|" in body or "#" in body or "?" in body or "://" in body:
+        raise ValueError(f"not a filter of hosts and paths: {line!r}")
+    special = {"*": ".*", "^": r"(?:[^\w.%-]|\Z)"}
+    pattern = "".join(special.get(c) or re.escape(c) for c in body)
+    # A token counts where it can't go on in a URL.
+    bounded = f"{'|' if starts else '*'}{body}{'|' if ends else '*'}".translate(_LOWER)
+    return Rule(verdict, rf"(?ais:{r'(?:[^/]*\.)?' if starts else '.*?'}{pattern}{r'\Z' if ends else ''})",
+                tuple(re.findall("(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])", bounded)))
+
+
+def read_rules(lines: DataFrame, most: int = 1_000_000) -> tuple[Rule, ...]:
+    """The rules of a table of filter lines (column ``line``), each once. Every task holds them
+    all, so more than ``most`` lines raise ValueError."""
+    found = lines.select("line").where("line is not null").distinct().limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"more than {most} filter lines")
+    return tuple(rule for rule in map(filter_rule, sorted(r["line"] for r in found)) if rule)
+
+
 #: Sites that are taken or left whatever the general patterns say.
 SITE_RULES = (site_rule("allow", "org/"), site_rule("block", "example.org/es/"),
               site_rule("block", "example.org/en/1"), site_rule("allow", "com/fr/"),
@@ -100,13 +135,13 @@ def judge_url(url: Column, rules: tuple[Rule, ...], filed: dict[str | None, list
 
     @F.arrow_udf(T.StructType([T.StructField(n, T.StringType()) for n in names]))
     def verdicts(column: pa.Array) -> pa.Array:
-        compiled = [re.compile(r.pattern) for r in rules]
+        compiled = cache(lambda number: re.compile(rules[number].pattern))
 
         def judged(url: str | None) -> dict:
             host, path = split_url(url)
             candidates = [n for t in (None, *url_tokens(host, path)) for n in filed.get(t, ())]
-            fitting = [rules[n] for n in candidates if compiled[n].match(host + path)]
-            best = max(fitting, key=lambda r: (r.site is not None, len(r.site or ""), r.pattern),
+            fitting = [rules[n] for n in candidates if compiled(n).match(host + path)]
+            best = max(fitting, key=lambda r: (r.site is not None, len(r.site or ""), r.verdict == "allow", r.pattern),
                        default=Rule("allow", "", ()))
             return dict(zip(names, (host, path, best.site, best.verdict, best.pattern or None)))
 
@@ -120,8 +155,8 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = SITE_RULES + UNWANTE
     """One row (page_id, host, path, rule, verdict, pattern) per page.
 
     ``rule`` is the deciding site rule, null where a general pattern or none decides;
-    ``pattern`` is the deciding expression. Of general patterns that fit, the last in
-    text order is named. Null URLs and those without ``://`` have an empty host and path
+    ``pattern`` is the deciding expression. Of general patterns that fit, exceptions
+    come first, then the last in text order. Null URLs and those without ``://`` have an empty host and path
     and are allowed. Repeated rows stay; other columns are not read.
     """
     filed = file_rules(rules, token_counts(pages.select("url"), rules))

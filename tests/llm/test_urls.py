@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
-from pitwall.llm.urls import (SITE_RULES, UNWANTED_HOSTS, file_rules, filter_urls, site_rule,
-                              split_url)
+import pytest
+
+from pitwall.llm.urls import (SITE_RULES, UNWANTED_HOSTS, file_rules, filter_rule, filter_urls, read_rules,
+                              site_rule, split_url)
 
 
 def brute(url, sites):
@@ -52,3 +55,44 @@ def test_rules_lie_under_their_rarest_token():
 
 def test_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def test_filter_syntax():
+    cases = {"||ads.net^": (["ads.net/", "a.ads.net/x", "ADS.net"], ["bads.net/", "ads.network/", "x.com/ads.net/"]),
+             "/banner/*/img": (["x.com/banner/a/b/img9", "x.com/BANNER//img"], ["x.com/banner/img", "banner/a/"]),
+             "-ad.js|": (["x.com/top-ad.js"], ["x.com/top-ad.json", "x.com/top-ad.js/"]),
+             "track^id": (["x.com/mytrack/id5"], ["x.com/track-id", "x.com/trackid"])}
+    for line, (fit, other) in cases.items():
+        rule = filter_rule(line)
+        assert all(re.match(rule.pattern, u) for u in fit), line
+        assert not any(re.match(rule.pattern, u) for u in other), line
+    assert filter_rule("@@||ads.net/ok/").verdict == "allow"
+    assert filter_rule("! a comment") is filter_rule("[a heading]") is filter_rule(" ") is None
+    for line in ("||a.com^$script", "|http://a.com", "a.com##.ad", "||"):
+        with pytest.raises(ValueError):
+            filter_rule(line)
+
+
+def test_a_hundred_thousand_rules_equal_running_them_all(spark):
+    pick = random.Random(12)
+    names = [f"{a}{b}" for a in "abcdefgh" for b in range(60)]
+    forms = ("||{0}.{1}.com^", "||{0}.com/{1}/{2}", "/{0}/{1}-{2}.", "{0}{1}/{2}^", "@@||{0}.com^*/{1}{2}|",
+             "||{0}-{1}.net/*{2}/", "/{0}*{1}/{2}/")
+    lines = {pick.choice(forms).format(*pick.choices(names, k=3)) for _ in range(101_000)}
+    assert len(lines) > 100_000
+    rules = read_rules(spark.createDataFrame([(line,) for line in [*lines, None, "! made up"]], "line string"))
+    assert len(rules) == len(lines)
+    urls = []
+    for line in pick.sample(sorted(lines), 30):
+        near = re.sub("[@|]", "", line).replace("^", "/").replace("*", pick.choice(["", "x", "/y/"]))
+        urls.append("http://" + ("h.org" if near[0] == "/" else "") + near.upper() + pick.choice(["", "z", "/z"]))
+    got = filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    found = {k: (False, "") for k in range(len(urls))}
+    texts = ["".join(split_url(url)) for url in urls]
+    for rule in rules:
+        fits = re.compile(rule.pattern).match
+        for k, text in enumerate(texts):
+            if fits(text):
+                found[k] = max(found[k], (rule.verdict == "allow", rule.pattern))
+    assert {r.page_id: r.pattern for r in got} == {k: pattern or None for k, (_, pattern) in found.items()}
+    assert sum(bool(p) for _, p in found.values()) > 10
