@@ -13,6 +13,7 @@ import gzip
 from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import sha256
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ from pitwall.session import fresh_folder
 #: Payloads below this many bytes are always stored.
 LEAST_REVISIT_BYTES = 100
 ARCHIVE_RECORDS = 2000
+#: What the standard calls a revisit that is known by its payload's digest.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Index entries per merged range, roughly.
 RANGE_ENTRIES = 50_000
 #: Keys drawn to choose where ranges begin: so many on average, or a few for each range if that is more.
@@ -73,6 +76,7 @@ def warc_records(pages: DataFrame, crawl_start: str) -> Column:
              F.concat(F.lit("WARC-Target-URI: "), url),
              F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("payload_digest")),
              F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:page:"), "refers_to", F.lit(">"))),
+             F.when(revisit, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
              F.concat(F.lit("Payload-Length: "), "payload_bytes"),
              F.concat(F.lit("URL-Key: "), F.regexp_replace(url_key(url), "[\r\n]", "")),
              F.lit("Content-Type: text/html"),
@@ -87,14 +91,15 @@ def write_archives(pages: DataFrame, folder: str, crawl_start: str = "2024-01-01
      .option("maxRecordsPerFile", ARCHIVE_RECORDS).text(folder))
 
 
-def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(headers, body) of every record of an unpacked archive."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        headers = dict(line.split(": ", 1) for line in data[at:end].decode().split("\r\n")[1:])
-        start, at = end + 4, end + 8 + int(headers["Content-Length"])
-        yield headers, data[start:at - 4]
+def parse_archive(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """(headers, body) of every record of an archive, which is read one record at a time."""
+    while archive.readline():  # the version
+        headers = {}
+        while (line := archive.readline().decode().removesuffix("\r\n")):
+            name, value = line.split(": ", 1)
+            headers[name] = value
+        yield headers, archive.read(int(headers["Content-Length"]))
+        archive.read(4)
 
 
 def index_entry(headers: dict[str, str], body: bytes) -> tuple:
@@ -117,8 +122,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(*batch.columns):
-                found = [(*index_entry(*r), path.as_py())
-                         for r in parse_archive(gzip.decompress(content.as_py()))]
+                with gzip.open(pa.BufferReader(content.as_buffer())) as archive:
+                    found = [(*index_entry(*r), path.as_py()) for r in parse_archive(archive)]
                 yield pa.RecordBatch.from_pylist(
                     [dict(zip([*_NAMES, "archive"], e)) for e in found],
                     pa.schema([(n, pa.int64() if n in ("page_id", "payload_bytes", "refers_to")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import random
 from collections import defaultdict
 from hashlib import sha256
 
 from pitwall.llm import warc
-from pitwall.llm.warc import LoserTree, capture_history
+from pitwall.llm.warc import (REVISIT_PROFILE, LoserTree, capture_history, parse_archive, warc_records,
+                              with_originals)
 
 
 def test_loser_tree_merges_sorted_runs():
@@ -47,6 +49,16 @@ def test_history_of_odd_pages(spark, monkeypatch):
     assert keys == sorted(keys) and got[-1].range > 3
 
 
+def test_revisits_name_their_profile(spark):
+    # Made-up pages with the same payload.
+    pages = spark.createDataFrame([(i, "http://a.org/", "same " * 30) for i in (1, 2)],
+                                  "page_id long, url string, html string")
+    records = with_originals(pages).select(warc_records(pages, "2024-01-01").alias("record")).collect()
+    text = "".join(r.record + "\r\n\r\n" for r in records)
+    found = {h["WARC-Type"]: (h.get("WARC-Profile"), body) for h, body in parse_archive(io.BytesIO(text.encode()))}
+    assert found == {"response": (None, b"same " * 30), "revisit": (REVISIT_PROFILE, b"")}
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert capture_history(pages).count() == 0
