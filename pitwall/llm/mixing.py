@@ -158,7 +158,9 @@ def mix_spans(packed: DataFrame, targets: DataFrame, seed: int = 0,
               .select("source_key", "start", "end", F.explode(F.expr(
                   f"sequence(start div {block_words}, (end - 1) div {block_words})")).alias("block"))
               .withColumn("from", F.greatest("start", F.col("block") * block_words)))
-    return draw_slots(targets, seed, block_words).join(pieces, ["source_key", "block"]).select(
+    # Both sides grow with the number of words, though the tables they are unfolded from are
+    # small; without the hint one of them may be sent whole to the driver as a broadcast.
+    return draw_slots(targets, seed, block_words).join(pieces.hint("merge"), ["source_key", "block"]).select(
         "shard", "slot", "source_key", "start", (F.col("from") - F.col("start")).alias("first_word"),
         (F.least("end", (F.col("block") + 1) * block_words) - F.col("from")).alias("n_words"))
 
@@ -196,7 +198,7 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
              .select(key, F.coalesce(F.floor(F.col("__share") + chance), F.lit(1)).alias("__times"))
              .where("__times > 0"))
     return (docs.withColumn(key, F.struct("doc_id", "source", size.alias("size")))
-            .join(times, key).withColumn("__times", F.explode(F.expr("sequence(1, __times)")))
+            .join(times.hint("merge"), key).withColumn("__times", F.explode(F.expr("sequence(1, __times)")))
             .drop(key, "__times"))
 
 
