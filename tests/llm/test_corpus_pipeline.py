@@ -37,3 +37,10 @@ def test_whole_pipeline(spark, small_dir):
     got = corpus_pipeline.run(spark, small_dir)
     ids = {r.doc_id for r in got.select("doc_id").distinct().collect()}
     assert 20 < len(ids) < read_table(spark, small_dir, "documents").count()
+
+
+def test_tokens_come_with_the_text_they_stand_for(spark):
+    docs = spark.createDataFrame([(1, "Some plain words"), (2, None)], "doc_id long, text string")
+    got = {r.doc_id: r for r in corpus_pipeline.tokenize(spark, docs, "").collect()}
+    assert got[1].decoded.replace("</w>", " ").split() == ["some", "plain", "words"] and len(got[1].ids) >= 12
+    assert got[2].decoded == "" and not got[2].ids
