@@ -63,3 +63,12 @@ def test_keep_lowest_nulls_last_and_identical_rows_once(spark):
          (None, None, "a"), (4, None, "b")], "rid long, k long, v string")
     got = keep_lowest(df, ["k"], "rid").collect()
     assert_same_rows(got, [(3, 1, "y"), (5, 2, "m"), (4, None, "b")])
+
+
+def test_median_moves_only_counts_of_values(spark):
+    """Equal values of a large group are counted where they lie, in a single shuffle."""
+    rows = spark.range(100_001).selectExpr("id % 2 AS g", "id % 7 AS v")
+    median = exact_median(rows, ["g"], "v", "m")
+    assert sorted(tuple(r) for r in median.collect()) == [(0, 3.0), (1, 3.0)]
+    assert median._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 2
+    assert median._jdf.queryExecution().toString().split("Initial Plan")[0].count("+- Exchange") <= 1
