@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall import jobs
+from pitwall.plans import presentation
 from tests import simulation as sim
 from tests.compare import assert_same_rows, norm
 
@@ -103,3 +104,19 @@ def test_drift(spark, case):
     both = [(*k, stored[k], rebuilt[k]) for k in stored | rebuilt if stored[k] != rebuilt[k]]
     assert both
     assert_same_rows(jobs.presentation_drift(spark, folder).collect(), both)
+
+
+def test_races_are_not_sent_whole_to_every_task(spark):
+    """However small their files look, races are joined by shuffling."""
+    rows = spark.range(5)
+    results = rows.selectExpr("id AS race_id", "id AS driver_id", "id AS constructor_id", "1 AS grid",
+                              "2 AS fastest_lap", "'1:30' AS time", "1.0 AS points", "1 AS position", "'d' AS file_date")
+    races = rows.selectExpr("id AS race_id", "2020 AS race_year", "'r' AS name",
+                            "timestamp'2020-01-01' AS race_timestamp", "id AS circuit_id")
+    circuits = rows.selectExpr("id AS circuit_id", "'l' AS location")
+    drivers = rows.selectExpr("id AS driver_id", "'n' AS name", "1 AS number", "'x' AS nationality")
+    teams = rows.selectExpr("id AS constructor_id", "'t' AS name")
+    for joined in (presentation.joined_race_results(results, races, circuits, drivers, teams),
+                   presentation.scored_finishes(results, races, drivers, teams)):
+        assert joined.count() == 5
+        assert "SortMergeJoin [race_id#" in joined._jdf.queryExecution().sparkPlan().toString()
